@@ -28,9 +28,16 @@ def share_of_total(df: DataFrame, measure: str, within: Sequence[str] = (),
 
 
 def above_average(df: DataFrame, measure: str, population: DataFrame) -> DataFrame:
-    """Rows of ``df`` whose ``measure`` is strictly above the mean over ``population``."""
-    mean = population.agg(F.avg(measure)).scalar()
-    return df.where(F.col(measure) > mean)
+    """Rows of ``df`` whose ``measure`` is strictly above the mean over ``population``.
+
+    The comparison is exact: ``measure * count > sum`` over the non-null
+    population values, both scalar subqueries, instead of comparing with a
+    rounded mean.  No rows qualify when the population has no value.
+    """
+    stats = population.agg(F.count(measure).alias("n"), F.sum(measure).alias("s"))
+    n = stats.select(F.col("n").cast("decimal(20,0)")).scalar()
+    s = stats.select("s").scalar()
+    return df.where((F.col(measure) * n > s) & (n > 0))
 
 
 def category_ratio(df: DataFrame, category: str, top, bottom,

@@ -41,12 +41,12 @@ def top_ranks(df: DataFrame, value: str, n: int, by: Sequence[str] = (),
         w = Window.partitionBy(*keys).orderBy(_ordered(value, descending))
         return (df.withColumn(rank_col, F.dense_rank().over(w).cast("int"))
                 .where(F.col(rank_col) <= n))
-    best = (df.select(value).distinct()
-            .orderBy(_ordered(value, descending)).limit(n))
+    best = (df.select(F.col(value).alias("_value")).distinct()
+            .orderBy(_ordered("_value", descending)).limit(n))
     ranked = best.withColumn(
         rank_col,
-        F.dense_rank().over(Window.orderBy(_ordered(value, descending))).cast("int"))
-    return (df.join(F.broadcast(ranked), df[value].eqNullSafe(ranked[value]), "inner")
+        F.dense_rank().over(Window.orderBy(_ordered("_value", descending))).cast("int"))
+    return (df.join(F.broadcast(ranked), df[value].eqNullSafe(ranked["_value"]), "inner")
             .select(*[df[c] for c in df.columns], ranked[rank_col]))
 
 
@@ -55,14 +55,15 @@ def group_modes(df: DataFrame, by: Sequence[str], value: str,
     """The most frequent ``value`` per group, keeping ties, with its count.
 
     ``F.mode`` would return one value and lose ties; here every value whose
-    count equals the group's largest count is kept.
+    count equals the group's largest count is kept.  The window runs over
+    the counts, one row per group and value, never over the raw rows.
     """
     keys = list(by)
     counts = df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias(count_col))
-    best = counts.groupBy(*keys).agg(F.max(count_col).alias("_best"))
-    return (counts.join(best, [counts[k].eqNullSafe(best[k]) for k in keys], "inner")
+    best = F.max(count_col).over(Window.partitionBy(*keys))
+    return (counts.withColumn("_best", best)
             .where(F.col(count_col) == F.col("_best"))
-            .select(*[counts[k] for k in keys], counts[value], counts[count_col]))
+            .select(*keys, value, count_col))
 
 
 def first_row(df: DataFrame, order: Sequence[Column]) -> DataFrame:
@@ -119,11 +120,15 @@ def rank_where(df: DataFrame, condition: Column, by: Sequence[str], order: str,
     """
     keys = list(by)
     flagged = df.withColumn("_qualifies", F.coalesce(condition, F.lit(False)))
-    values = flagged.where("_qualifies").select(*keys, order).distinct()
-    w = Window.partitionBy(*keys).orderBy(F.col(order).asc_nulls_last())
+    renamed = [F.col(k).alias(f"_key{i}") for i, k in enumerate(keys)]
+    values = (flagged.where("_qualifies")
+              .select(*renamed, F.col(order).alias("_order")).distinct())
+    w = Window.partitionBy(*[f"_key{i}" for i in range(len(keys))]).orderBy(
+        F.col("_order").asc_nulls_last())
     ranks = values.withColumn("_rank", F.dense_rank().over(w).cast("int"))
-    joined = flagged.join(
-        ranks, [flagged[k].eqNullSafe(ranks[k]) for k in keys + [order]], "left")
+    cond = [flagged[k].eqNullSafe(ranks[f"_key{i}"]) for i, k in enumerate(keys)]
+    cond.append(flagged[order].eqNullSafe(ranks["_order"]))
+    joined = flagged.join(ranks, cond, "left")
     return joined.select(
         *[flagged[c] for c in df.columns],
         F.when(flagged["_qualifies"], ranks["_rank"]).cast("int").alias(rank_col))

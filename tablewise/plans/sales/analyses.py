@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tablewise.functions.columns import (fiscal_quarter, fiscal_year_bounds,
                                          fiscal_year_of, percent_change)
-from tablewise.operators.measures import exact_sum, priced, share_of_total
+from tablewise.operators.measures import above_average, exact_sum, priced, share_of_total
 from tablewise.operators.ranking import extremes, top_ranks
 from tablewise.operators.sets import compare_periods
 
@@ -86,10 +86,8 @@ def top_discounts(deductions: DataFrame, customers: DataFrame, fiscal_year: int
     The threshold is the mean of every stored discount (all years and
     markets).  The reported figure is the stored fraction of the row.
     """
-    mean = deductions.agg(F.avg("pre_invoice_discount_pct")).scalar()
-    candidates = (deductions
-                  .where((F.col("fiscal_year") == fiscal_year)
-                         & (F.col("pre_invoice_discount_pct") > mean))
+    year = deductions.where(F.col("fiscal_year") == fiscal_year)
+    candidates = (above_average(year, "pre_invoice_discount_pct", deductions)
                   .join(customers.where(F.col("market") == market)
                         .select("customer_code", "customer"), "customer_code", "inner"))
     return (candidates
