@@ -244,7 +244,7 @@ def items_bought_together(purchases: DataFrame, menu: DataFrame) -> DataFrame:
     return item_pairs(rows, ["customer_id", "order_date"], "product_name")
 
 
-def approx_daily_customers(purchases: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct customers per order date (HyperLogLog++)."""
+def approx_daily_customers(purchases: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Approximate distinct customers per order date (DataSketches HLL sketches)."""
     return purchases.groupBy("order_date").agg(
-        F.approx_count_distinct("customer_id", rsd).cast("bigint").alias("customers"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", lg_k)).alias("customers"))

@@ -311,9 +311,14 @@ def customer_concentration(facts: DataFrame, prices: DataFrame) -> DataFrame:
             .agg(exact_sum("value").alias("gross_sales")))
 
 
-def approx_monthly_reach(facts: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct customers and products per month (HyperLogLog++)."""
-    return facts.groupBy("date").agg(
-        F.approx_count_distinct("customer_code", rsd).cast("bigint").alias("customers"),
-        F.approx_count_distinct("product_code", rsd).cast("bigint").alias("products"))
+def approx_monthly_reach(facts: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Approximate distinct customers and products per month.
 
+    Uses DataSketches HLL sketches (``2**lg_k`` buckets, about 0.8% standard
+    error at ``lg_k=14``); small months are counted without collisions, so
+    their estimates are exact.  Each sketch is bounded in size whatever the
+    month's volume and merges partially on every map task.
+    """
+    return facts.groupBy("date").agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg("customer_code", lg_k)).alias("customers"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("product_code", lg_k)).alias("products"))

@@ -12,6 +12,7 @@ def spark():
     session = build_session("local[8]", "tablewise-tests", {
         "spark.ui.enabled": "false",
         "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "8g",
         "spark.local.dir": scratch,
     })
     session.sparkContext.setLogLevel("ERROR")
