@@ -132,12 +132,16 @@ def demand_forecast(facts: DataFrame, products: DataFrame, horizon: int = 3,
 
 
 def customer_features(facts: DataFrame, prices: DataFrame, deductions: DataFrame) -> DataFrame:
-    """Average yearly gross sales and average discount per customer code."""
+    """Average yearly gross sales and average discount per customer code.
+
+    Customers whose valued rows all lack a quantity get zero sales; those
+    without a deduction row get a zero discount.
+    """
     yearly = (priced(facts, prices, ("product_code", "fiscal_year"))
               .groupBy("customer_code", "fiscal_year")
               .agg(F.sum("value").alias("_gross")))
     gross = yearly.groupBy("customer_code").agg(
-        F.avg("_gross").cast("double").alias("yearly_gross_sales"))
+        F.coalesce(F.avg("_gross").cast("double"), F.lit(0.0)).alias("yearly_gross_sales"))
     discount = (deductions.groupBy("customer_code")
                 .agg(F.avg("pre_invoice_discount_pct").cast("double").alias("discount_pct")))
     return (gross.join(discount, "customer_code", "left")
