@@ -12,14 +12,17 @@ def present_in_all(df: DataFrame, entity: Sequence[str] | str, period: str,
                    count_col: str = "periods") -> DataFrame:
     """Entities seen in every period present in ``df`` (relational division).
 
-    The number of distinct periods is a scalar subquery; an entity qualifies
-    when its own distinct period count equals it.  A null entity is a group
-    of its own.  Both counts are two-phase distinct aggregations, so a hot
-    entity is pre-combined on every map task.
+    The input is reduced to distinct (entity, period) pairs, pre-combined on
+    every map task, so an entity holding a third of the rows shuffles at
+    most one row per period and task.  The number of distinct periods is a
+    scalar subquery (a second, column-pruned pass over the input); an
+    entity qualifies when its pair count equals it.  A null entity is a
+    group of its own; null periods are ignored.
     """
     keys = [entity] if isinstance(entity, str) else list(entity)
-    total = df.agg(F.count_distinct(period)).scalar()
-    return (df.groupBy(*keys).agg(F.count_distinct(period).alias(count_col))
+    pairs = df.where(F.col(period).isNotNull()).select(*keys, period).distinct()
+    total = pairs.agg(F.count_distinct(period)).scalar()
+    return (pairs.groupBy(*keys).agg(F.count(F.lit(1)).alias(count_col))
             .where(F.col(count_col) == total))
 
 
