@@ -98,3 +98,7 @@ def games_unmatched_codes(spark: SparkSession, folder: str) -> DataFrame:
 
 def games_approx_age_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return A.approx_age_quantiles(Tables(spark, folder).athlete_events)
+
+
+def games_host_city_medals(spark: SparkSession, folder: str) -> DataFrame:
+    return A.host_city_medals(Tables(spark, folder).athlete_events)

@@ -54,9 +54,14 @@ def _gold_candidates(entries: DataFrame) -> DataFrame:
 
 
 def oldest_gold_limit(entries: DataFrame, k: int = 2) -> DataFrame:
-    """The ``k`` oldest gold entries of known age; ties cut by the columns in order."""
+    """The ``k`` oldest gold entries of known age.
+
+    Equal ages are ordered by the other columns in table order, ascending;
+    the age text itself is not a tie-break (``'064'`` and ``'64'`` are one age).
+    """
     candidates = _gold_candidates(entries)
-    order = [F.col("_age").desc()] + [F.col(c).asc_nulls_last() for c in ENTRY_COLUMNS]
+    order = [F.col("_age").desc()] + [F.col(c).asc_nulls_last() for c in ENTRY_COLUMNS
+                                      if c != "age"]
     return candidates.orderBy(*order).limit(k).select(*ENTRY_COLUMNS)
 
 
@@ -194,3 +199,14 @@ def approx_age_quantiles(entries: DataFrame, accuracy: int = 10000) -> DataFrame
             .select("sport", F.col("_q")[0].cast("int").alias("q1"),
                     F.col("_q")[1].cast("int").alias("median"),
                     F.col("_q")[2].cast("int").alias("q3")))
+
+
+def host_city_medals(entries: DataFrame) -> DataFrame:
+    """Entries, medal entries and games held per host city and season.
+
+    No lookup join: every entry counts, repeats included.
+    """
+    return entries.groupBy("city", "season").agg(
+        F.count_distinct("games").alias("games_held"),
+        F.count(F.lit(1)).alias("entries"),
+        F.count_if(is_medal("medal")).alias("medal_entries"))

@@ -106,3 +106,8 @@ def loyalty_items_bought_together(spark: SparkSession, folder: str) -> DataFrame
 
 def loyalty_approx_daily_customers(spark: SparkSession, folder: str) -> DataFrame:
     return A.approx_daily_customers(Tables(spark, folder).purchases)
+
+
+def loyalty_member_cohorts(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return A.member_cohorts(t.purchases, t.menu, t.members)

@@ -248,3 +248,22 @@ def approx_daily_customers(purchases: DataFrame, lg_k: int = 14) -> DataFrame:
     """Approximate distinct customers per order date (DataSketches HLL sketches)."""
     return purchases.groupBy("order_date").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", lg_k)).alias("customers"))
+
+
+def member_cohorts(purchases: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
+    """Spend of members grouped by join month, per month since joining.
+
+    Members with a join date are grouped by the first day of their join
+    month (the cohort).  Their purchases of known items on or after the
+    join date are bucketed by whole calendar months since the join month.
+    For each (cohort, months_after): active members, purchases and spend.
+    """
+    rows = (_member_items(purchases, menu, members)
+            .where(F.col("order_date") >= F.col("join_date")))
+    cohort = month_start("join_date")
+    months_after = (F.year("order_date") * 12 + F.month("order_date")
+                    - F.year("join_date") * 12 - F.month("join_date")).cast("int")
+    return (rows.groupBy(cohort.alias("cohort"), months_after.alias("months_after"))
+            .agg(F.count_distinct("customer_id").alias("members"),
+                 F.count(F.lit(1)).alias("purchases"),
+                 F.sum("price").cast("decimal(22,2)").alias("spend")))

@@ -131,3 +131,8 @@ def sales_customer_concentration(spark: SparkSession, folder: str) -> DataFrame:
 
 def sales_approx_monthly_reach(spark: SparkSession, folder: str) -> DataFrame:
     return A.approx_monthly_reach(Tables(spark, folder).fact_sales_monthly)
+
+
+def sales_segment_price_history(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return A.segment_price_history(t.dim_product, t.fact_gross_price)

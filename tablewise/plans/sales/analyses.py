@@ -322,3 +322,19 @@ def approx_monthly_reach(facts: DataFrame, lg_k: int = 14) -> DataFrame:
     return facts.groupBy("date").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("customer_code", lg_k)).alias("customers"),
         F.hll_sketch_estimate(F.hll_sketch_agg("product_code", lg_k)).alias("products"))
+
+
+def segment_price_history(products: DataFrame, prices: DataFrame) -> DataFrame:
+    """List-price range per segment and fiscal year.
+
+    Price rows join the catalogue on product code (unmatched drop).  For
+    each (segment, fiscal year): the number of distinct priced products,
+    the number of price rows (re-sent rows included) and the lowest and
+    highest list price.
+    """
+    joined = prices.join(products.select("product_code", "segment"), "product_code", "inner")
+    return joined.groupBy("segment", "fiscal_year").agg(
+        F.count_distinct("product_code").alias("products"),
+        F.count(F.lit(1)).alias("price_rows"),
+        F.min("gross_price").alias("min_price"),
+        F.max("gross_price").alias("max_price"))
