@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -44,12 +45,17 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Streaming checkpoints, lineage cuts and report outputs go below it, so
-    that they survive the loss of any executor.  Raises when the setting is
-    missing: a machine-local folder is never a safe default on a cluster.
+    that they survive the loss of any executor.  A session running in local
+    mode (one machine, so every task sees the same disk) without the
+    setting gets a fresh temporary folder; on a cluster the setting is
+    required, because a machine-local folder is not a safe default there.
     """
     folder = spark.sparkContext.getCheckpointDir()
     if not folder:
         folder = spark.conf.get("spark.checkpoint.dir", None)
+    if not folder and spark.sparkContext.master.startswith("local"):
+        folder = tempfile.mkdtemp(prefix="run-")
+        spark.sparkContext.setCheckpointDir(folder)
     if not folder:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every "
