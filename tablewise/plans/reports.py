@@ -8,6 +8,7 @@ summary reflects stored results, not a second computation.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,14 +24,23 @@ from tablewise.sources.tables import Tables, table_path
 
 
 def write_results(spark: SparkSession, results: dict[str, Callable[[], DataFrame]],
-                  target: str) -> DataFrame:
-    """Write each named result below ``target``; return (analysis, rows)."""
-    summaries = []
-    for name, build in results.items():
+                  target: str, parallel_jobs: int = 4) -> DataFrame:
+    """Write each named result below ``target``; return (analysis, rows).
+
+    The analyses are independent, so up to ``parallel_jobs`` of them are
+    submitted at once from driver threads; Spark schedules their tasks side
+    by side, which keeps executors busy while small stages finish.
+    """
+    def write(name: str) -> str:
         path = f"{target}/{name}"
-        build().write.mode("overwrite").parquet(path)
-        summaries.append(spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows"))
-                         .select(F.lit(name).alias("analysis"), "rows"))
+        results[name]().write.mode("overwrite").parquet(path)
+        return path
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel_jobs)) as pool:
+        paths = dict(zip(results, pool.map(write, results)))
+    summaries = [spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows"))
+                 .select(F.lit(name).alias("analysis"), "rows")
+                 for name, path in paths.items()]
     return reduce(DataFrame.unionByName, summaries)
 
 
