@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tablewise.functions.columns import is_medal, whole_number
 from tablewise.operators.measures import priced
+from tablewise.session import shared_dir
 from tablewise.sources.tables import Tables
 
 NUMERIC_BODY = ("age", "height", "weight")
@@ -54,7 +55,10 @@ def medal_classifier(entries: DataFrame, test_fraction: float = 0.2, seed: int =
     accuracy of always predicting "no medal".
     """
     spark = entries.sparkSession
-    data = medal_features(entries)
+    shared_dir(spark)
+    # The fit and the evaluation make several passes; each reads this narrow,
+    # checkpointed feature table instead of re-deriving it from the entries.
+    data = medal_features(entries).checkpoint()
     train, test = data.randomSplit([1 - test_fraction, test_fraction], seed)
     categorical = ["sex", "sport", "season"]
     stages = [StringIndexer(inputCols=categorical,
@@ -155,7 +159,10 @@ def customer_segments(facts: DataFrame, prices: DataFrame, deductions: DataFrame
     Features are standardised so that money and rates weigh alike; segment
     numbers are ordered by the cluster's mean sales (0 = smallest).
     """
-    feats = customer_features(facts, prices, deductions)
+    shared_dir(facts.sparkSession)
+    # One row per customer, but derived from every fact row: checkpoint it so
+    # that scaling, the k-means passes and the final join reuse it.
+    feats = customer_features(facts, prices, deductions).checkpoint()
     assembled = VectorAssembler(inputCols=["yearly_gross_sales", "discount_pct"],
                                 outputCol="raw").transform(feats)
     scaled = StandardScaler(inputCol="raw", outputCol="features", withMean=True,
