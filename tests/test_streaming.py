@@ -91,3 +91,38 @@ def test_daily_revenue_counts_late_records(spark, purchases, scratch_dir):
                 .agg(F.sum("price").cast("decimal(22,2)").alias("revenue"),
                      F.count(F.lit(1)).alias("purchases")))
     assert same(got, expected)
+
+
+def test_dedupe_drops_resubmissions_landing_in_later_files(spark, purchases, scratch_dir):
+    staged = os.path.join(scratch_dir, "staged")
+    land(purchases, staged, 3)
+    # A later file re-sends some records of the first file unchanged.
+    first = spark.read.schema(PURCHASES).parquet(os.path.join(staged, "part=001"))
+    first.limit(50).coalesce(1).write.parquet(os.path.join(staged, "part=004"))
+    feed = os.path.join(scratch_dir, "feed")
+    os.makedirs(feed)
+    target, checkpoint = os.path.join(scratch_dir, "t"), os.path.join(scratch_dir, "c")
+    for part in sorted(os.listdir(staged)):
+        os.symlink(os.path.join(staged, part), os.path.join(feed, part))
+        jobs.run_until_caught_up(jobs.dedupe_submissions(spark, feed + "/*", target,
+                                                         checkpoint))
+    got = spark.read.schema(PURCHASES).parquet(target)
+    assert same(got, purchases.distinct())
+
+
+def test_member_flags_append_once_across_restarts(spark, purchases, scratch_dir):
+    staged = os.path.join(scratch_dir, "staged")
+    land(purchases, staged, 2)
+    folder = scale_dir("odd")
+    menu, members = read_table(spark, folder, "menu"), read_table(spark, folder, "members")
+    feed = os.path.join(scratch_dir, "feed")
+    os.makedirs(feed)
+    target, checkpoint = os.path.join(scratch_dir, "t"), os.path.join(scratch_dir, "c")
+    for part in sorted(os.listdir(staged)):
+        os.symlink(os.path.join(staged, part), os.path.join(feed, part))
+        for _ in range(2):
+            jobs.run_until_caught_up(jobs.member_flags(spark, feed + "/*", menu, members,
+                                                       target, checkpoint))
+    got = spark.read.parquet(target).select("customer_id", "order_date", "product_name",
+                                            "price", "member")
+    assert same(got, L.member_flag(purchases, menu, members))
