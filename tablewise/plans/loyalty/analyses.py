@@ -9,6 +9,9 @@ data and are joined by whatever strategy their measured size allows.
 Windows never run over raw purchases: per-customer questions are answered
 on distinct (customer, day) rows or on aggregates, then joined back, so a
 customer with a third of all purchases is split across tasks by day.
+Results with one row per customer are not sorted: they grow with the
+customer base, and a global sort would cost a range shuffle no consumer
+needs.
 """
 
 from __future__ import annotations
@@ -103,8 +106,7 @@ def spend_before_join(purchases: DataFrame, menu: DataFrame, members: DataFrame)
               .where(F.col("order_date") < F.col("join_date")))
     return (before.groupBy("customer_id")
             .agg(F.count_distinct("product_name").alias("total_items"),
-                 F.sum("price").cast("decimal(22,2)").alias("total_amount"))
-            .orderBy("customer_id"))
+                 F.sum("price").cast("decimal(22,2)").alias("total_amount")))
 
 
 def points(purchases: DataFrame, menu: DataFrame, bonus_item: str = "sushi",
@@ -112,8 +114,7 @@ def points(purchases: DataFrame, menu: DataFrame, bonus_item: str = "sushi",
     """Points per customer: ``rate`` per unit of price, multiplied for the bonus item."""
     earned = reward_points("price", F.col("product_name") == bonus_item, rate, multiplier)
     return (with_items(purchases, menu).groupBy("customer_id")
-            .agg(F.sum(earned).cast("decimal(38,2)").alias("total_points"))
-            .orderBy("customer_id"))
+            .agg(F.sum(earned).cast("decimal(38,2)").alias("total_points")))
 
 
 def promo_points(purchases: DataFrame, menu: DataFrame, members: DataFrame,
@@ -132,8 +133,7 @@ def promo_points(purchases: DataFrame, menu: DataFrame, members: DataFrame,
     earned = reward_points("price", in_window | (F.col("product_name") == bonus_item),
                            rate, multiplier)
     return (kept.groupBy("customer_id")
-            .agg(F.sum(earned).cast("decimal(38,2)").alias("total_points"))
-            .orderBy("customer_id"))
+            .agg(F.sum(earned).cast("decimal(38,2)").alias("total_points")))
 
 
 def _flagged(purchases: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
