@@ -11,7 +11,7 @@ The package is organised by concern:
 * ``streaming`` Structured Streaming jobs over the purchase, fact and entry feeds
 
 Every function builds a lazy logical plan from built-in Spark expressions;
-nothing collects data to the driver.
+nothing collects data to the Spark driver.
 """
 
 __version__ = "0.1.0"
