@@ -175,14 +175,24 @@ def net_invoice_by_customer(facts: DataFrame, prices: DataFrame,
 
 
 def product_margin(facts: DataFrame, prices: DataFrame, costs: DataFrame) -> DataFrame:
-    """Units, gross sales, unit cost, cost and margin per product and fiscal year."""
-    sales = (priced(facts, prices, PRICE_KEYS)
-             .groupBy("product_code", "fiscal_year")
-             .agg(F.sum("sold_quantity").cast("bigint").alias("units"),
-                  exact_sum("value").alias("gross_sales")))
+    """Units, gross sales, unit cost, cost and margin per product and fiscal year.
+
+    ``units`` sums each priced fact row once; ``gross_sales`` values a fact
+    once per matching price row.  Because every fact of a (product, year)
+    pair meets the same price rows, ``gross_sales`` equals the pair's units
+    times the sum of its prices, so facts are aggregated to one row per pair
+    before they meet the price list (no join of the raw facts).
+    """
+    units = (facts.groupBy("product_code", "fiscal_year")
+             .agg(F.sum("sold_quantity").cast("bigint").alias("units")))
+    price_sum = (prices.groupBy(*PRICE_KEYS)
+                 .agg(F.sum("gross_price").cast("decimal(25,4)").alias("_price_sum")))
+    sales = units.join(price_sum, list(PRICE_KEYS), "inner")
+    gross = (F.col("units").cast("decimal(20,0)") * F.col("_price_sum")).cast("decimal(38,4)")
     unit_cost = (costs.groupBy("product_code", F.col("cost_year").alias("fiscal_year"))
                  .agg(F.max("manufacturing_cost").alias("unit_cost")))
-    joined = sales.join(unit_cost, ["product_code", "fiscal_year"], "left")
+    joined = sales.withColumn("gross_sales", gross).join(
+        unit_cost, ["product_code", "fiscal_year"], "left")
     cost = (F.col("units").cast("decimal(20,0)") * F.col("unit_cost")).cast("decimal(38,4)")
     return joined.select(
         "product_code", "fiscal_year", "units", "gross_sales",
