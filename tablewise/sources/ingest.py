@@ -130,19 +130,23 @@ def flag_sales_facts(facts: DataFrame, products: DataFrame, customers: DataFrame
 def load_sales_facts(spark: SparkSession, folder: str, target: str) -> DataFrame:
     """Load the monthly facts partitioned by stored fiscal year, with two quality reports.
 
-    Writes ``target/facts`` (partitioned by ``fiscal_year``, flags kept),
-    ``target/fiscal_year_mismatch`` (rows per stored year whose year
-    disagrees with the date) and ``target/missing_codes`` (codes absent
-    from a dimension, with their row counts).  Returns the facts table.
+    Writes the fact table under its own name in ``target`` (partitioned by
+    ``fiscal_year``, flags kept), so that ``target`` can serve as the input
+    folder of the analyses, whose fiscal-year filters then prune partitions;
+    and two reports, ``target/quality/fiscal_year_mismatch`` (rows per stored
+    year whose year disagrees with the date) and
+    ``target/quality/missing_codes`` (codes absent from a dimension, with
+    their row counts).  Returns the fact table.
     """
     flagged = flag_sales_facts(read_table(spark, folder, "fact_sales_monthly"),
                                read_table(spark, folder, "dim_product"),
                                read_table(spark, folder, "dim_customer"))
-    flagged.write.mode("overwrite").partitionBy("fiscal_year").parquet(f"{target}/facts")
-    facts = spark.read.schema(flagged.schema).parquet(f"{target}/facts")
+    facts_path = table_path(target, "fact_sales_monthly")
+    flagged.write.mode("overwrite").partitionBy("fiscal_year").parquet(facts_path)
+    facts = spark.read.schema(flagged.schema).parquet(facts_path)
     (facts.where(~F.col("fiscal_year_ok")).groupBy("fiscal_year")
      .agg(F.count(F.lit(1)).alias("rows"))
-     .write.mode("overwrite").parquet(f"{target}/fiscal_year_mismatch"))
+     .write.mode("overwrite").parquet(f"{target}/quality/fiscal_year_mismatch"))
     products = read_table(spark, folder, "dim_product").select("product_code")
     customers = read_table(spark, folder, "dim_customer").select("customer_code")
     unknown = facts.where(~F.col("known_codes"))
@@ -154,7 +158,8 @@ def load_sales_facts(spark: SparkSession, folder: str, target: str) -> DataFrame
                  .groupBy(F.lit("customer_code").alias("kind"),
                           F.col("customer_code").cast("string").alias("code"))
                  .agg(F.count(F.lit(1)).alias("rows")))
-    missing_p.unionByName(missing_c).write.mode("overwrite").parquet(f"{target}/missing_codes")
+    (missing_p.unionByName(missing_c)
+     .write.mode("overwrite").parquet(f"{target}/quality/missing_codes"))
     return facts.select("date", "product_code", "customer_code", "sold_quantity",
                         "fiscal_year", "fiscal_year_ok", "known_codes")
 

@@ -1,9 +1,12 @@
 """Ingestion, CSV round trips and keyed merges."""
 
+import contextlib
+import io
 import os
 from decimal import Decimal
 
 from support import duck_rows, normalized, scale_dir
+from tablewise.plans.sales import sales_top_products
 from tablewise.sources import ingest
 from tablewise.sources.merge import KeyedTable
 from tablewise.sources.schemas import ATHLETE_EVENTS, FACT_GROSS_PRICE
@@ -57,7 +60,8 @@ def test_sales_facts_flags_match_reference(spark, scratch_dir):
     sql = open(os.path.join(os.path.dirname(ingest.__file__), "sales_facts_flagged.sql")).read()
     _, expected = duck_rows(folder, sql)
     assert normalized(tuple(r) for r in got.collect()) == normalized(expected)
-    assert os.path.isdir(os.path.join(scratch_dir, "facts", "fiscal_year=2021"))
+    assert os.path.isdir(os.path.join(table_path(scratch_dir, "fact_sales_monthly"),
+                                      "fiscal_year=2021"))
 
 
 def test_merge_inserts_updates_and_is_idempotent(spark, scratch_dir):
@@ -84,3 +88,16 @@ def test_loaded_price_table_is_partitioned_and_complete(spark, scratch_dir):
     partitions = os.listdir(table_path(scratch_dir, "fact_gross_price"))
     assert any(p.startswith("fiscal_year=") for p in partitions)
     assert set(counts) == set(ingest.SALES_DIMENSIONS)
+
+
+def test_loaded_folder_feeds_the_analyses_with_partition_pruning(spark, scratch_dir):
+    folder = scale_dir("odd")
+    ingest.load_sales_facts(spark, folder, scratch_dir)
+    ingest.load_sales_dimensions(spark, folder, scratch_dir)
+    from_loaded = sales_top_products(spark, scratch_dir)
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        from_loaded.explain(mode="formatted")
+    assert "PartitionFilters: [isnotnull(fiscal_year" in out.getvalue()
+    assert normalized(tuple(r) for r in from_loaded.collect()) == normalized(
+        tuple(r) for r in sales_top_products(spark, folder).collect())
