@@ -111,3 +111,8 @@ def loyalty_approx_daily_customers(spark: SparkSession, folder: str) -> DataFram
 def loyalty_member_cohorts(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return A.member_cohorts(t.purchases, t.menu, t.members)
+
+
+def loyalty_item_reorder_rate(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return A.item_reorder_rate(t.purchases, t.menu)

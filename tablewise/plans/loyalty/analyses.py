@@ -21,7 +21,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablewise.functions.columns import month_start, reward_points
+from tablewise.functions.columns import month_start, percent_of, reward_points
 from tablewise.operators.ranking import (first_row, group_modes, nearest_to_anchor,
                                          rank_where, repeat_rows)
 from tablewise.operators.sets import item_pairs
@@ -267,3 +267,27 @@ def member_cohorts(purchases: DataFrame, menu: DataFrame, members: DataFrame) ->
             .agg(F.count_distinct("customer_id").alias("members"),
                  F.count(F.lit(1)).alias("purchases"),
                  F.sum("price").cast("decimal(22,2)").alias("spend")))
+
+
+def item_reorder_rate(purchases: DataFrame, menu: DataFrame, days: int = 30) -> DataFrame:
+    """Share of an item's buyers who buy it again within ``days`` of their first purchase.
+
+    Items are menu names.  For each (customer, item) the first purchase day
+    is found; the customer re-orders when another purchase of that item
+    falls after that day and no later than ``days`` days after it.  The
+    join is on (customer, item), so a heavy customer spreads over items.
+    """
+    bought = (with_items(purchases, menu)
+              .select("customer_id", "product_name", "order_date"))
+    first = bought.groupBy("customer_id", "product_name").agg(
+        F.min("order_date").alias("_first"))
+    again = (bought.join(first, ["customer_id", "product_name"])
+             .where((F.col("order_date") > F.col("_first"))
+                    & (F.col("order_date") <= F.date_add(F.col("_first"), days)))
+             .select("customer_id", "product_name").distinct()
+             .withColumn("_again", F.lit(1)))
+    per_pair = first.join(again, ["customer_id", "product_name"], "left")
+    counts = per_pair.groupBy("product_name").agg(
+        F.count(F.lit(1)).alias("buyers"),
+        F.count("_again").alias("reorderers"))
+    return counts.withColumn("reorder_pct", percent_of("reorderers", "buyers"))

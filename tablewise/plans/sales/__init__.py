@@ -136,3 +136,8 @@ def sales_approx_monthly_reach(spark: SparkSession, folder: str) -> DataFrame:
 def sales_segment_price_history(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return A.segment_price_history(t.dim_product, t.fact_gross_price)
+
+
+def sales_returns_by_product(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return A.returns_by_product(t.fact_sales_monthly, t.fact_gross_price)

@@ -348,3 +348,23 @@ def segment_price_history(products: DataFrame, prices: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("price_rows"),
         F.min("gross_price").alias("min_price"),
         F.max("gross_price").alias("max_price"))
+
+
+def returns_by_product(facts: DataFrame, prices: DataFrame) -> DataFrame:
+    """Returned units (negative quantities) and their gross value per product and year.
+
+    Only fact rows with a negative ``sold_quantity`` count.  ``returned_units``
+    is reported as a positive number; ``returned_gross`` values the returned
+    units at the list price of the stored fiscal year (once per matching
+    price row) and is null when the product has no price that year.
+    """
+    returns = (facts.where(F.col("sold_quantity") < 0)
+               .groupBy("product_code", "fiscal_year")
+               .agg((-F.sum("sold_quantity")).cast("bigint").alias("returned_units"),
+                    F.count(F.lit(1)).alias("return_rows")))
+    price_sum = (prices.groupBy(*PRICE_KEYS)
+                 .agg(F.sum("gross_price").cast("decimal(25,4)").alias("_price_sum")))
+    joined = returns.join(price_sum, list(PRICE_KEYS), "left")
+    value = (F.col("returned_units").cast("decimal(20,0)") * F.col("_price_sum"))
+    return joined.select("product_code", "fiscal_year", "returned_units", "return_rows",
+                         value.cast("decimal(38,4)").alias("returned_gross"))
