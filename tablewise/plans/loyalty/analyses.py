@@ -162,16 +162,22 @@ def member_ranking_fan_out(purchases: DataFrame, menu: DataFrame,
     """The member ranking with each member purchase repeated once per same-day member purchase.
 
     This reproduces ranks re-joined on customer and date: a day with k
-    member purchases yields k * k rows.  The copies are generated per row
-    from a per-day count, never by joining a day's purchases to themselves.
+    member purchases yields k * k rows.  One aggregate per member day gives
+    both the day's rank (a window over the member days of one customer) and
+    its k; the copies are generated per row, never by joining a day's
+    purchases to themselves.
     """
-    ranked = member_ranking(purchases, menu, members)
-    per_day = (ranked.where(F.col("ranking").isNotNull())
-               .groupBy("customer_id", "order_date")
-               .agg(F.count(F.lit(1)).alias("_k")))
-    joined = ranked.join(per_day, ["customer_id", "order_date"], "left")
-    times = F.when(F.col("ranking").isNotNull(), F.col("_k")).otherwise(F.lit(1))
-    return repeat_rows(joined, times).select(*RANKING_COLUMNS, "ranking")
+    rows = (_flagged(purchases, menu, members).select(*RANKING_COLUMNS)
+            .withColumn("_member", is_member_purchase()))
+    days = (rows.where("_member").groupBy("customer_id", "order_date")
+            .agg(F.count(F.lit(1)).alias("_k")))
+    order = Window.partitionBy("customer_id").orderBy("order_date")
+    ranked_days = days.withColumn("_rank", F.dense_rank().over(order).cast("int"))
+    joined = rows.join(ranked_days, ["customer_id", "order_date"], "left")
+    ranking = F.when(F.col("_member"), F.col("_rank")).cast("int")
+    times = F.when(F.col("_member"), F.col("_k")).otherwise(F.lit(1))
+    return repeat_rows(joined.withColumn("ranking", ranking), times).select(
+        *RANKING_COLUMNS, "ranking")
 
 
 def member_spend_change(purchases: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
