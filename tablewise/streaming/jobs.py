@@ -9,7 +9,9 @@ stopped job resumes where it left off:
 * running totals use update mode and ``foreachBatch``: each micro-batch
   writes the totals it changed into its own folder, ``batch=<id>``,
   overwriting it when a batch is retried, and readers take the newest
-  total per key.  State lives in the state store of the checkpoint.
+  total per key.  ``compact_totals`` folds the batches into a snapshot so
+  that reads stay proportional to the keys, not to the number of batches.
+  State lives in the state store of the checkpoint.
 
 ``run_until_caught_up`` drives a job with an available-now trigger (process
 what has arrived, then stop), the way a scheduled job runs.
@@ -19,6 +21,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -61,10 +64,14 @@ def append_to_table(stream: DataFrame, target: str, checkpoint: str,
 
 
 def upsert_totals(totals: DataFrame, target: str, checkpoint: str) -> StreamingQuery:
-    """Maintain a streaming aggregation as per-batch folders of changed totals."""
+    """Maintain a streaming aggregation as per-batch folders of changed totals.
+
+    Batch ``n`` writes the totals it changed to ``target/batches/batch=n``,
+    overwriting that folder if the batch is retried after a failure.
+    """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{target}/batch={batch_id}")
+        batch.write.mode("overwrite").parquet(f"{target}/batches/batch={batch_id}")
 
     return (totals.writeStream.outputMode("update")
             .option("checkpointLocation", checkpoint)
@@ -72,19 +79,74 @@ def upsert_totals(totals: DataFrame, target: str, checkpoint: str) -> StreamingQ
             .foreachBatch(write_batch).start())
 
 
+def _try_read(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None
+
+
+def _newest_per_key(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    values = [c for c in rows.columns if c not in list(keys) + [order]]
+    newest = F.max_by(F.struct(*values), F.col(order)).alias("_v")
+    return rows.groupBy(*keys).agg(newest).select(
+        *keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+
+
+def _current_rows(spark: SparkSession, target: str) -> tuple[DataFrame | None, int | None]:
+    """The latest snapshot plus the batches after it, ordered by a ``batch`` column."""
+    snapshots = _try_read(spark, f"{target}/snapshots")
+    upto = None if snapshots is None else snapshots.agg(F.max("upto")).first()[0]
+    parts = []
+    if upto is not None:
+        snapshot = spark.read.parquet(f"{target}/snapshots/upto={upto}")
+        parts.append(snapshot.withColumn("batch", F.lit(upto)))
+    batches = _try_read(spark, f"{target}/batches")
+    if batches is not None:
+        parts.append(batches if upto is None else batches.where(F.col("batch") > upto))
+    if not parts:
+        return None, upto
+    rows = parts[0]
+    for part in parts[1:]:
+        rows = rows.unionByName(part)
+    return rows, upto
+
+
 def read_totals(spark: SparkSession, target: str, keys: Sequence[str],
                 schema: StructType | None = None) -> DataFrame:
-    """The newest total per key from a table written by ``upsert_totals``."""
-    batches = spark.read.parquet(target)
-    values = [c for c in batches.columns if c not in list(keys) + ["batch"]]
-    newest = F.max_by(F.struct(*values), F.col("batch")).alias("_v")
-    latest = batches.groupBy(*keys).agg(newest).select(
-        *keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+    """The newest total per key from a table written by ``upsert_totals``.
+
+    Reads the latest snapshot (if ``compact_totals`` made one) and only the
+    batch folders written after it, which partition pruning selects.
+    """
+    rows, _ = _current_rows(spark, target)
+    if rows is None:
+        raise ValueError(f"no totals written below {target}")
+    latest = _newest_per_key(rows, keys, "batch")
     if schema is not None:
         latest = latest.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
     return latest
 
 
+def compact_totals(spark: SparkSession, target: str, keys: Sequence[str]) -> int | None:
+    """Write the newest total per key as a snapshot; return the last batch it covers.
+
+    The snapshot goes to ``target/snapshots/upto=<n>``; later reads start
+    from it and skip the batch folders it covers, so their cost no longer
+    grows with the number of batches.  Nothing is deleted; rerunning
+    rewrites the same snapshot.
+    """
+    rows, upto = _current_rows(spark, target)
+    if rows is None:
+        return upto
+    last = rows.agg(F.max("batch")).first()[0]
+    if last is None or last == upto:
+        return upto
+    (_newest_per_key(rows, keys, "batch")
+     .write.mode("overwrite").parquet(f"{target}/snapshots/upto={last}"))
+    return last
+
+
 def _with_menu(purchases: DataFrame, menu: DataFrame) -> DataFrame:
     return purchases.join(menu.select("product_id", "product_name", "price"),
                           "product_id", "inner")

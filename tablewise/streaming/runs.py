@@ -54,6 +54,7 @@ def stream_loyalty_points(spark: SparkSession, folder: str) -> DataFrame:
     jobs.run_until_caught_up(jobs.loyalty_points(
         spark, table_path(folder, "purchases"), read_table(spark, folder, "menu"),
         target, checkpoint))
+    jobs.compact_totals(spark, target, ["customer_id"])
     return jobs.read_totals(spark, target, ["customer_id"])
 
 
@@ -62,6 +63,7 @@ def stream_daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
     jobs.run_until_caught_up(jobs.daily_revenue(
         spark, table_path(folder, "purchases"), read_table(spark, folder, "menu"),
         target, checkpoint))
+    jobs.compact_totals(spark, target, ["order_date"])
     return jobs.read_totals(spark, target, ["order_date"])
 
 
@@ -69,6 +71,7 @@ def stream_sales_month_units(spark: SparkSession, folder: str) -> DataFrame:
     target, checkpoint = _folders(spark, "sales_month_units")
     jobs.run_until_caught_up(jobs.sales_month_units(
         spark, table_path(folder, "fact_sales_monthly"), target, checkpoint))
+    jobs.compact_totals(spark, target, ["fiscal_year", "date"])
     return jobs.read_totals(spark, target, ["fiscal_year", "date"])
 
 
@@ -77,4 +80,5 @@ def stream_medal_table(spark: SparkSession, folder: str) -> DataFrame:
     jobs.run_until_caught_up(jobs.medal_table(
         spark, table_path(folder, "athlete_events"), read_table(spark, folder, "noc_regions"),
         target, checkpoint))
+    jobs.compact_totals(spark, target, ["region"])
     return jobs.read_totals(spark, target, ["region"])

@@ -67,10 +67,15 @@ def test_running_points_equal_batch_points_across_batches(spark, purchases, scra
     target, checkpoint = os.path.join(scratch_dir, "t"), os.path.join(scratch_dir, "c")
     feed = os.path.join(scratch_dir, "feed")
     os.makedirs(feed)
-    for part in sorted(os.listdir(staged)):
+    for i, part in enumerate(sorted(os.listdir(staged))):
         os.symlink(os.path.join(staged, part), os.path.join(feed, part))
         jobs.run_until_caught_up(jobs.loyalty_points(spark, feed + "/*", menu, target,
                                                      checkpoint))
+        if i == 1:
+            # Fold the first batches into a snapshot; the last batch stays separate.
+            upto = jobs.compact_totals(spark, target, ["customer_id"])
+            assert upto is not None
+            assert jobs.compact_totals(spark, target, ["customer_id"]) == upto
     got = jobs.read_totals(spark, target, ["customer_id"])
     assert same(got, L.points(purchases, menu))
 
