@@ -3,6 +3,8 @@
 Each function treats a raw table in ``folder`` as the landed feed, runs the
 streaming job until it has caught up (output and checkpoint in a fresh run
 folder below ``spark.checkpoint.dir``) and returns the table it maintains.
+A fresh run writes a single batch, so totals are not compacted here; a
+long-running job calls ``jobs.compact_totals`` every so many runs.
 """
 
 from __future__ import annotations
@@ -54,7 +56,6 @@ def stream_loyalty_points(spark: SparkSession, folder: str) -> DataFrame:
     jobs.run_until_caught_up(jobs.loyalty_points(
         spark, table_path(folder, "purchases"), read_table(spark, folder, "menu"),
         target, checkpoint))
-    jobs.compact_totals(spark, target, ["customer_id"])
     return jobs.read_totals(spark, target, ["customer_id"])
 
 
@@ -63,7 +64,6 @@ def stream_daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
     jobs.run_until_caught_up(jobs.daily_revenue(
         spark, table_path(folder, "purchases"), read_table(spark, folder, "menu"),
         target, checkpoint))
-    jobs.compact_totals(spark, target, ["order_date"])
     return jobs.read_totals(spark, target, ["order_date"])
 
 
@@ -71,7 +71,6 @@ def stream_sales_month_units(spark: SparkSession, folder: str) -> DataFrame:
     target, checkpoint = _folders(spark, "sales_month_units")
     jobs.run_until_caught_up(jobs.sales_month_units(
         spark, table_path(folder, "fact_sales_monthly"), target, checkpoint))
-    jobs.compact_totals(spark, target, ["fiscal_year", "date"])
     return jobs.read_totals(spark, target, ["fiscal_year", "date"])
 
 
@@ -80,5 +79,4 @@ def stream_medal_table(spark: SparkSession, folder: str) -> DataFrame:
     jobs.run_until_caught_up(jobs.medal_table(
         spark, table_path(folder, "athlete_events"), read_table(spark, folder, "noc_regions"),
         target, checkpoint))
-    jobs.compact_totals(spark, target, ["region"])
     return jobs.read_totals(spark, target, ["region"])
