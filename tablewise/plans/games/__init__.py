@@ -102,3 +102,7 @@ def games_approx_age_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def games_host_city_medals(spark: SparkSession, folder: str) -> DataFrame:
     return A.host_city_medals(Tables(spark, folder).athlete_events)
+
+
+def games_athlete_multi_sport(spark: SparkSession, folder: str) -> DataFrame:
+    return A.athlete_multi_sport(Tables(spark, folder).athlete_events)

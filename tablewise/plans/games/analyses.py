@@ -210,3 +210,21 @@ def host_city_medals(entries: DataFrame) -> DataFrame:
         F.count_distinct("games").alias("games_held"),
         F.count(F.lit(1)).alias("entries"),
         F.count_if(is_medal("medal")).alias("medal_entries"))
+
+
+def athlete_multi_sport(entries: DataFrame) -> DataFrame:
+    """Athlete ids entered in more than one sport, with entries and medal entries.
+
+    ``name`` is the largest of the id's names.  Entries are first reduced
+    to one row per (id, sport), so the distinct count needs no second
+    aggregation over the raw rows.
+    """
+    per_sport = entries.groupBy("id", "sport").agg(
+        F.max("name").alias("name"), F.count(F.lit(1)).alias("_entries"),
+        F.count_if(is_medal("medal")).alias("_medals"))
+    return (per_sport.groupBy("id").agg(
+        F.max("name").alias("name"),
+        F.count(F.lit(1)).alias("sports"),
+        F.sum("_entries").cast("bigint").alias("entries"),
+        F.sum("_medals").cast("bigint").alias("medals"))
+        .where(F.col("sports") > 1))

@@ -141,3 +141,8 @@ def sales_segment_price_history(spark: SparkSession, folder: str) -> DataFrame:
 def sales_returns_by_product(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return A.returns_by_product(t.fact_sales_monthly, t.fact_gross_price)
+
+
+def sales_price_change_impact(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return A.price_change_impact(t.fact_sales_monthly, t.fact_gross_price)

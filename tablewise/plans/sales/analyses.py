@@ -368,3 +368,29 @@ def returns_by_product(facts: DataFrame, prices: DataFrame) -> DataFrame:
     value = (F.col("returned_units").cast("decimal(20,0)") * F.col("_price_sum"))
     return joined.select("product_code", "fiscal_year", "returned_units", "return_rows",
                          value.cast("decimal(38,4)").alias("returned_gross"))
+
+
+def price_change_impact(facts: DataFrame, prices: DataFrame) -> DataFrame:
+    """Gross sales at this year's and at last year's list price per product and year.
+
+    For each (product, fiscal year) whose product has a price in that year
+    and in the year before: units sold, gross sales at the year's price,
+    gross sales of the same units at the previous year's price, and the
+    difference (the price effect).  Re-sent price rows count once per row,
+    as in the other valuations.  Facts are aggregated per (product, year)
+    before meeting the price lists.
+    """
+    units = (facts.groupBy("product_code", "fiscal_year")
+             .agg(F.sum("sold_quantity").cast("bigint").alias("units")))
+    price_sum = (prices.groupBy(*PRICE_KEYS)
+                 .agg(F.sum("gross_price").cast("decimal(25,4)").alias("_now")))
+    previous = price_sum.select("product_code", (F.col("fiscal_year") + 1).alias("fiscal_year"),
+                                F.col("_now").alias("_before"))
+    joined = (units.join(price_sum, list(PRICE_KEYS), "inner")
+              .join(previous, list(PRICE_KEYS), "inner"))
+    qty = F.col("units").cast("decimal(20,0)")
+    now = (qty * F.col("_now")).cast("decimal(38,4)")
+    before = (qty * F.col("_before")).cast("decimal(38,4)")
+    return joined.select("product_code", "fiscal_year", "units",
+                         now.alias("gross_sales"), before.alias("gross_at_previous_price"),
+                         (now - before).cast("decimal(38,4)").alias("price_effect"))
