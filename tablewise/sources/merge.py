@@ -1,11 +1,15 @@
 """Keyed tables with merge (upsert) semantics on plain Parquet.
 
-A keyed table is a folder of immutable versions, ``<path>/version=<n>``.
-A merge reads the latest version, applies the incoming rows (a new key
-inserts, a known key is replaced) and writes the whole result as the next
-version.  Writing a version overwrites only that version's folder, so a
-retried merge rewrites the same folder; merging the same rows again
-produces an identical version.  Readers always see a complete version.
+A keyed table is a folder of immutable versions, ``<path>/version=<n>``,
+plus a small commit log, ``<path>/_log``, with one row per committed
+version (Spark's file listing skips folders starting with ``_``, so the log
+never mixes with the rows).  A merge reads the latest committed version,
+applies the incoming rows (a new key inserts, a known key is replaced),
+writes the whole result as the next version and only then appends that
+version to the log.  A merge that dies before its log row leaves an
+uncommitted folder that the retry overwrites; merging the same rows again
+produces an identical version.  Readers only see committed versions, and
+finding the latest one reads the log, not the table.
 """
 
 from __future__ import annotations
@@ -51,12 +55,12 @@ class KeyedTable:
         self.keys = list(keys)
 
     def latest_version(self) -> int | None:
-        """Number of the newest complete version, None for a new table."""
+        """Number of the newest committed version, None for a new table."""
         try:
-            versions = self.spark.read.parquet(self.path)
+            log = self.spark.read.parquet(f"{self.path}/_log")
         except AnalysisException:
             return None
-        return versions.agg(F.max("version")).first()[0]
+        return log.agg(F.max("version")).first()[0]
 
     def read(self, version: int | None = None) -> DataFrame:
         """Rows of ``version`` (default: the latest); empty for a new table."""
@@ -71,4 +75,6 @@ class KeyedTable:
         merged = merge_rows(self.read(v), incoming, self.keys)
         target = 0 if v is None else v + 1
         merged.write.mode("overwrite").parquet(f"{self.path}/version={target}")
+        (self.spark.range(1).select(F.lit(target).alias("version"))
+         .write.mode("append").parquet(f"{self.path}/_log"))
         return target

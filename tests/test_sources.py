@@ -79,6 +79,13 @@ def test_merge_inserts_updates_and_is_idempotent(spark, scratch_dir):
                      ("P3", 2021, Decimal("3.0000"))]
     table.merge(update)
     assert sorted(tuple(r) for r in table.read().collect()) == after
+    # A version folder without a log row (a merge that died) is not visible.
+    latest = table.latest_version()
+    first.write.parquet(os.path.join(scratch_dir, "prices", f"version={latest + 1}"))
+    assert table.latest_version() == latest
+    assert sorted(tuple(r) for r in table.read().collect()) == after
+    assert table.merge(update) == latest + 1
+    assert sorted(tuple(r) for r in table.read().collect()) == after
 
 
 def test_loaded_price_table_is_partitioned_and_complete(spark, scratch_dir):
