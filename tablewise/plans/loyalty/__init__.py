@@ -116,3 +116,8 @@ def loyalty_member_cohorts(spark: SparkSession, folder: str) -> DataFrame:
 def loyalty_item_reorder_rate(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return A.item_reorder_rate(t.purchases, t.menu)
+
+
+def loyalty_basket_size_trend(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return A.basket_size_trend(t.purchases, t.menu, t.members)

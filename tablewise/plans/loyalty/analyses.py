@@ -297,3 +297,25 @@ def item_reorder_rate(purchases: DataFrame, menu: DataFrame, days: int = 30) ->
         F.count(F.lit(1)).alias("buyers"),
         F.count("_again").alias("reorderers"))
     return counts.withColumn("reorder_pct", percent_of("reorderers", "buyers"))
+
+
+def basket_size_trend(purchases: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
+    """Baskets, purchases and mean distinct items per basket, per month and membership.
+
+    A basket is one customer's purchases of known items on one day; its
+    membership flag is the day's (as in ``member_flag``).  The mean is
+    computed on exact decimals and rounded half up to four places.
+    """
+    flag = F.when(is_member_purchase(), F.lit("Y")).otherwise(F.lit("N"))
+    per_basket = (_flagged(purchases, menu, members)
+                  .groupBy("customer_id", "order_date", flag.alias("member"))
+                  .agg(F.count_distinct("product_name").alias("_items"),
+                       F.count(F.lit(1)).alias("_rows")))
+    per_month = per_basket.groupBy(month_start("order_date").alias("month"), "member").agg(
+        F.count(F.lit(1)).alias("baskets"),
+        F.sum("_rows").cast("bigint").alias("purchases"),
+        F.sum("_items").alias("_items"))
+    mean = F.round(F.col("_items").cast("decimal(20,0)")
+                   / F.col("baskets").cast("decimal(20,0)"), 4).cast("double")
+    return per_month.select("month", "member", "baskets", "purchases",
+                            mean.alias("mean_items"))
