@@ -1,13 +1,16 @@
 """Operators against brute-force Python on random small tables with nulls and repeats."""
 
 from collections import Counter, defaultdict
+from fractions import Fraction
 from itertools import combinations
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tablewise.operators.ranking import group_modes, nearest_to_anchor, rank_where, top_ranks
+from tablewise.operators.measures import above_average, pivot_counts, share_of_total
+from tablewise.operators.ranking import (extremes, group_modes, nearest_to_anchor, rank_where,
+                                         top_ranks)
 from tablewise.operators.sets import compare_periods, item_pairs, present_in_all
 
 SETTINGS = settings(max_examples=12, deadline=None,
@@ -121,3 +124,51 @@ def test_rank_where_and_anchor_lookups(spark, rows):
             first = min(t for _, t, _ in ok)
             want_f.update(r for r in ok if r[1] == first)
     assert forward == want_f
+
+
+@SETTINGS
+@given(rows=st.lists(st.tuples(st.sampled_from(["p1", "p2", "p3"]),
+                               st.one_of(st.none(), st.integers(0, 5))), max_size=20))
+def test_extremes_pick_one_highest_and_one_lowest(spark, rows):
+    df = spark.createDataFrame(rows, "code string, cost int")
+    got = sorted(tuple(r) for r in extremes(df, "cost", ["code"]).collect())
+    valued = [r for r in rows if r[1] is not None]
+    if not valued:
+        assert got == []
+        return
+    high = sorted(valued, key=lambda r: (-r[1], r[0]))[0]
+    low = sorted(valued, key=lambda r: (r[1], r[0]))[0]
+    assert got == sorted({high, low})
+
+
+@SETTINGS
+@given(values=st.lists(st.one_of(st.none(), st.integers(0, 9)), max_size=20),
+       population=st.lists(st.one_of(st.none(), st.integers(0, 9)), max_size=20))
+def test_above_average_is_strict_and_exact(spark, values, population):
+    df = spark.createDataFrame([(v,) for v in values], "x int")
+    pop = spark.createDataFrame([(v,) for v in population], "x int")
+    got = Counter(r.x for r in above_average(df, "x", pop).collect())
+    known = [v for v in population if v is not None]
+    want = Counter(v for v in values
+                   if known and v is not None and v * len(known) > sum(known))
+    assert got == want
+
+
+@SETTINGS
+@given(rows=st.lists(st.tuples(groups, st.sampled_from(["Gold", "Silver", "Bronze", "NA", None])),
+                     max_size=25))
+def test_pivot_counts_and_shares(spark, rows):
+    df = spark.createDataFrame(rows, "g string, medal string")
+    got = {r.g: (r.gold, r.silver) for r in
+           pivot_counts(df, ["g"], "medal", ["Gold", "Silver"]).collect()}
+    want = {g: (sum(1 for gg, m in rows if gg == g and m == "Gold"),
+                sum(1 for gg, m in rows if gg == g and m == "Silver"))
+            for g in {g for g, _ in rows}}
+    assert got == want
+    counts = df.groupBy("g").count()
+    shares = {r.g: r.share_pct for r in share_of_total(counts, "count").collect()}
+    total = len(rows)
+    for g in want:
+        n = sum(1 for gg, _ in rows if gg == g)
+        exact = Fraction(n * 100, total)
+        assert shares[g] == float(int(exact * 100 + Fraction(1, 2)) / Fraction(100))
