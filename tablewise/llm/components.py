@@ -19,19 +19,24 @@ def connected(links: DataFrame, folder: str) -> DataFrame:
     spark = links.sparkSession
     high = F.greatest("a", "b").alias("id")
     edges = links.where("a <> b").select(high, F.least("a", "b").alias("to")).distinct()
-    state = None
     for number in range(1_000):
         path = f"{folder}/round-{number}"
         edges.write.parquet(path)
         edges = spark.read.schema(edges.schema).parquet(path)
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("id", "to") % 1_000_003)).first()
-        if now == state:
+        if _settled(edges):
             break
-        state = now
         edges = _toward_smaller(_toward_smallest(edges))
     return edges.withColumnRenamed("to", "component")
 
 
+def _settled(edges: DataFrame) -> bool:
+    """Whether every id points at one other, which itself points nowhere."""
+    ends = (edges.select("id", F.lit(1).alias("out"))
+            .unionByName(edges.select(F.col("to").alias("id"), F.lit(0).alias("out"))))
+    return (ends.groupBy("id").agg(F.sum("out").alias("outs"), F.count("*").alias("ends"))
+            .where("outs > 1 or (outs = 1 and ends > 1)").isEmpty())
+
+
 def _toward_smallest(edges: DataFrame) -> DataFrame:
     """Link every larger neighbour of an id with the smallest of its neighbourhood."""
     both = edges.unionByName(edges.select(F.col("to").alias("id"), F.col("id").alias("to")))
