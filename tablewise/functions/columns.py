@@ -81,7 +81,7 @@ def percent_change(current: Column | str, base: Column | str, scale: int = 2) ->
 def whole_number(text: Column | str) -> Column:
     """The integer written by a text of digits only, else null ('NA' included)."""
     t = col_(text)
-    return F.when(t.rlike("^[0-9]+$"), t.try_cast("int"))
+    return F.when(t.rlike(r"^[0-9]+\z"), t.try_cast("int"))
 
 
 def is_medal(medal: Column | str) -> Column:

@@ -26,7 +26,7 @@ NUMERIC_BODY = ("age", "height", "weight")
 def _measure(text: str) -> Column:
     """A body measure from export text: a number, else null ('NA' or garbage)."""
     c = F.col(text)
-    return F.when(c.rlike("^[0-9]+([.][0-9]+)?$"), c.try_cast("double"))
+    return F.when(c.rlike(r"^[0-9]+([.][0-9]+)?\z"), c.try_cast("double"))
 
 
 def medal_features(entries: DataFrame) -> DataFrame:
@@ -99,11 +99,12 @@ def _index_to_month(index: Column) -> Column:
 
 
 def demand_forecast(facts: DataFrame, products: DataFrame, horizon: int = 3,
-                    history_months: int = 24) -> DataFrame:
+                    history_months: int | None = None) -> DataFrame:
     """Forecast units per product for the ``horizon`` months after the data ends.
 
-    A least-squares line through each product's monthly units over the
-    last ``history_months`` months (from its first sale if later); months
+    A least-squares line through each product's monthly units from its first
+    sale on, so every product sold has a forecast; ``history_months`` limits the
+    line, and the products, to the last so many months.  Months
     without rows count as zero.  The zeros are never materialised: the
     sums over month indexes come from closed forms, and only observed
     months contribute to the sums over units.  Forecasts below zero are
@@ -113,8 +114,9 @@ def demand_forecast(facts: DataFrame, products: DataFrame, horizon: int = 3,
                .agg(F.coalesce(F.sum("sold_quantity"), F.lit(0)).cast("double").alias("y")))
     last = monthly.agg(F.max("t")).scalar()
     first_t = monthly.groupBy("product_code").agg(F.min("t").alias("_first"))
-    windowed = (monthly.join(first_t, "product_code")
-                .withColumn("_a", F.greatest(F.col("_first"), last - (history_months - 1)))
+    start = F.col("_first") if history_months is None else F.greatest(
+        F.col("_first"), last - (history_months - 1))
+    windowed = (monthly.join(first_t, "product_code").withColumn("_a", start)
                 .where(F.col("t") >= F.col("_a")))
     sums = windowed.groupBy("product_code", "_a").agg(
         F.sum("y").alias("sy"), F.sum(F.col("t") * F.col("y")).alias("sty"))

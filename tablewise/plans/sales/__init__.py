@@ -100,6 +100,13 @@ def sales_market_share(spark: SparkSession, folder: str, fiscal_year: int = 2021
                           fiscal_year)
 
 
+def sales_channel_mix_by_market(spark: SparkSession, folder: str,
+                                fiscal_year: int = 2021) -> DataFrame:
+    t = Tables(spark, folder)
+    return A.channel_mix_by_market(t.fact_sales_monthly, t.dim_customer, t.fact_gross_price,
+                                   fiscal_year)
+
+
 def sales_top_customers_by_region(spark: SparkSession, folder: str, fiscal_year: int = 2021,
                                   n: int = 5) -> DataFrame:
     t = Tables(spark, folder)

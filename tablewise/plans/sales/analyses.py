@@ -233,9 +233,16 @@ def products_every_month(facts: DataFrame, fiscal_year: int = 2021) -> DataFrame
 
 def valued_by_customer(facts: DataFrame, customers: DataFrame, prices: DataFrame,
                        fiscal_year: int) -> DataFrame:
+    """Gross sales (``value``) of one year per customer code, with the customer's attributes.
+
+    Facts are summed per code before they meet the customers, so a code that holds
+    much of the sales is reduced on every map task and joins as a single row.
+    """
     year = facts.where(F.col("fiscal_year") == fiscal_year)
-    return priced(year.join(customers.select("customer_code", "customer", "region", "market"),
-                            "customer_code", "inner"), prices, PRICE_KEYS)
+    per_code = (priced(year, prices, PRICE_KEYS).groupBy("customer_code")
+                .agg(exact_sum("value").alias("value")))
+    return per_code.join(customers.select("customer_code", "customer", "region", "market", "channel"),
+                         "customer_code", "inner")
 
 
 def market_share(facts: DataFrame, customers: DataFrame, prices: DataFrame,
@@ -246,6 +253,14 @@ def market_share(facts: DataFrame, customers: DataFrame, prices: DataFrame,
     return share_of_total(per_market, "gross_sales", within=["region"])
 
 
+def channel_mix_by_market(facts: DataFrame, customers: DataFrame, prices: DataFrame,
+                          fiscal_year: int = 2021) -> DataFrame:
+    """Gross sales per market and channel in one year, with each channel's percent of its market."""
+    per_channel = (valued_by_customer(facts, customers, prices, fiscal_year)
+                   .groupBy("market", "channel").agg(exact_sum("value").alias("gross_sales")))
+    return share_of_total(per_channel, "gross_sales", within=["market"])
+
+
 def top_customers_by_region(facts: DataFrame, customers: DataFrame, prices: DataFrame,
                             fiscal_year: int = 2021, n: int = 5) -> DataFrame:
     """Customer codes in the top ``n`` dense ranks of gross sales per region."""

@@ -58,20 +58,43 @@ def athlete_event_checks() -> dict[str, Column]:
                                                     "sport")]),
         "bad_sex": c("sex").isin("M", "F"),
         "bad_medal": c("medal").isin(*MEDAL_TEXTS),
-        "bad_age": na_or("age", "^[0-9]+$"),
-        "bad_height": na_or("height", "^[0-9]+$"),
-        "bad_weight": na_or("weight", "^[0-9]+([.][0-9])?$"),
+        "bad_age": na_or("age", r"^[0-9]+\z"),
+        "bad_height": na_or("height", r"^[0-9]+\z"),
+        "bad_weight": na_or("weight", r"^[0-9]+([.][0-9])?\z"),
         "games_mismatch": c("games") == F.concat_ws(" ", c("year").cast("string"), c("season")),
     }
 
 
-def _split_write(checked: DataFrame, columns, target: str) -> None:
-    """Write valid and invalid rows in one pass, partitioned by status."""
+def _replace(rows: DataFrame, path: str, *partitions: str) -> None:
+    """Write ``rows`` as the whole new content of the table at ``path``.
+
+    The overwrite is static whatever the session says: a partition that the new
+    load lacks must not survive from an earlier one.
+    """
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy(*partitions).parquet(path))
+
+
+def _split_write(checked: DataFrame, schema: StructType, target: str) -> DataFrame:
+    """Write valid and invalid rows in one pass, partitioned by status; return (status, rows).
+
+    The counts are also kept in ``target/_quality``, which readers of the table skip.
+    """
     status = F.when(F.size("reasons") == 0, F.lit("valid")).otherwise(F.lit("invalid"))
-    (checked.select(*columns, F.when(F.size("reasons") > 0,
-                                     F.concat_ws(",", "reasons")).alias("reason"),
-                    status.alias("status"))
-     .write.mode("overwrite").partitionBy("status").parquet(target))
+    split = checked.select(*schema.fieldNames(),
+                           F.when(F.size("reasons") > 0, F.concat_ws(",", "reasons")).alias("reason"),
+                           status.alias("status"))
+    _replace(split, target, "status")
+    counts = _loaded(checked.sparkSession, target, schema).groupBy("status").agg(
+        F.count(F.lit(1)).alias("rows"))
+    _replace(counts.coalesce(1), f"{target}/_quality")
+    return checked.sparkSession.read.schema(counts.schema).parquet(f"{target}/_quality")
+
+
+def _loaded(spark: SparkSession, target: str, schema: StructType) -> DataFrame:
+    """A table written by ``_split_write``, also when it has no rows."""
+    full = StructType([*schema.fields]).add("reason", "string").add("status", "string")
+    return spark.read.schema(full).parquet(target)
 
 
 def load_athlete_events(spark: SparkSession, source: str, target: str,
@@ -85,14 +108,12 @@ def load_athlete_events(spark: SparkSession, source: str, target: str,
     """
     raw = read_export(spark, source, ATHLETE_EVENTS, fmt)
     checked = raw.withColumn("reasons", _failures(athlete_event_checks()))
-    _split_write(checked, ATHLETE_EVENTS.fieldNames(), target)
-    return (spark.read.parquet(target).groupBy("status")
-            .agg(F.count(F.lit(1)).alias("rows")))
+    return _split_write(checked, ATHLETE_EVENTS, target)
 
 
 def valid_rows(spark: SparkSession, target: str, schema: StructType) -> DataFrame:
     """The valid part of a table written by a load job, in declared column order."""
-    return spark.read.parquet(target).where(F.col("status") == "valid").select(
+    return _loaded(spark, target, schema).where(F.col("status") == "valid").select(
         *schema.fieldNames())
 
 
@@ -105,11 +126,9 @@ def load_noc_regions(spark: SparkSession, source: str, target: str,
     """
     raw = read_export(spark, source, NOC_REGIONS, fmt)
     copies = F.count(F.lit(1)).over(Window.partitionBy("noc"))
-    checks = {"bad_code": F.col("noc").rlike("^[A-Z]{3}$"), "repeated_code": copies == 1}
+    checks = {"bad_code": F.col("noc").rlike(r"^[A-Z]{3}\z"), "repeated_code": copies == 1}
     checked = raw.withColumn("reasons", _failures(checks))
-    _split_write(checked, NOC_REGIONS.fieldNames(), target)
-    return (spark.read.parquet(target).groupBy("status")
-            .agg(F.count(F.lit(1)).alias("rows")))
+    return _split_write(checked, NOC_REGIONS, target)
 
 
 def flag_sales_facts(facts: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
@@ -142,7 +161,7 @@ def load_sales_facts(spark: SparkSession, folder: str, target: str) -> DataFrame
                                read_table(spark, folder, "dim_product"),
                                read_table(spark, folder, "dim_customer"))
     facts_path = table_path(target, "fact_sales_monthly")
-    flagged.write.mode("overwrite").partitionBy("fiscal_year").parquet(facts_path)
+    _replace(flagged, facts_path, "fiscal_year")
     facts = spark.read.schema(flagged.schema).parquet(facts_path)
     (facts.where(~F.col("fiscal_year_ok")).groupBy("fiscal_year")
      .agg(F.count(F.lit(1)).alias("rows"))
@@ -175,11 +194,9 @@ def load_tables(spark: SparkSession, folder: str, target: str, names,
     parts = partitions or {}
     counts = []
     for name in names:
-        writer = read_table(spark, folder, name).write.mode("overwrite")
-        if name in parts:
-            writer = writer.partitionBy(parts[name])
-        writer.parquet(table_path(target, name))
-        counts.append(spark.read.parquet(table_path(target, name))
+        rows = read_table(spark, folder, name)
+        _replace(rows, table_path(target, name), *([parts[name]] if name in parts else []))
+        counts.append(spark.read.schema(rows.schema).parquet(table_path(target, name))
                       .agg(F.count(F.lit(1)).alias("row_count"))
                       .select(F.lit(name).alias("table_name"), "row_count"))
     return reduce(DataFrame.unionByName, counts)

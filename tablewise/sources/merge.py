@@ -16,11 +16,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tablewise.sources.tables import read_if_exists
+
 
 def one_row_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Collapse incoming rows to one per key.
@@ -56,11 +57,8 @@ class KeyedTable:
 
     def latest_version(self) -> int | None:
         """Number of the newest committed version, None for a new table."""
-        try:
-            log = self.spark.read.parquet(f"{self.path}/_log")
-        except AnalysisException:
-            return None
-        return log.agg(F.max("version")).first()[0]
+        log = read_if_exists(self.spark, f"{self.path}/_log")
+        return None if log is None else log.agg(F.max("version")).first()[0]
 
     def read(self, version: int | None = None) -> DataFrame:
         """Rows of ``version`` (default: the latest); empty for a new table."""

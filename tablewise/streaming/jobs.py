@@ -21,7 +21,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -30,7 +29,7 @@ from pyspark.sql.types import StructType
 from tablewise.functions.columns import MEDALS, is_medal, reward_points
 from tablewise.plans.games.analyses import MEDAL_NAMES
 from tablewise.sources.schemas import ATHLETE_EVENTS, FACT_SALES_MONTHLY, PURCHASES
-from tablewise.sources.tables import feed_pattern
+from tablewise.sources.tables import feed_pattern, read_if_exists
 
 PURCHASE_COLUMNS = tuple(PURCHASES.fieldNames())
 
@@ -79,13 +78,6 @@ def upsert_totals(totals: DataFrame, target: str, checkpoint: str) -> StreamingQ
             .foreachBatch(write_batch).start())
 
 
-def _try_read(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
 def _newest_per_key(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     values = [c for c in rows.columns if c not in list(keys) + [order]]
     newest = F.max_by(F.struct(*values), F.col(order)).alias("_v")
@@ -95,13 +87,13 @@ def _newest_per_key(rows: DataFrame, keys: Sequence[str], order: str) -> DataFra
 
 def _current_rows(spark: SparkSession, target: str) -> tuple[DataFrame | None, int | None]:
     """The latest snapshot plus the batches after it, ordered by a ``batch`` column."""
-    snapshots = _try_read(spark, f"{target}/snapshots")
+    snapshots = read_if_exists(spark, f"{target}/_finished")
     upto = None if snapshots is None else snapshots.agg(F.max("upto")).first()[0]
     parts = []
     if upto is not None:
         snapshot = spark.read.parquet(f"{target}/snapshots/upto={upto}")
         parts.append(snapshot.withColumn("batch", F.lit(upto)))
-    batches = _try_read(spark, f"{target}/batches")
+    batches = read_if_exists(spark, f"{target}/batches")
     if batches is not None:
         parts.append(batches if upto is None else batches.where(F.col("batch") > upto))
     if not parts:
@@ -144,6 +136,9 @@ def compact_totals(spark: SparkSession, target: str, keys: Sequence[str]) -> int
         return upto
     (_newest_per_key(rows, keys, "batch")
      .write.mode("overwrite").parquet(f"{target}/snapshots/upto={last}"))
+    # Readers use a snapshot only once it is listed, so never a half-written one.
+    (spark.range(1).select(F.lit(last).alias("upto"))
+     .write.mode("append").parquet(f"{target}/_finished"))
     return last
 
 
@@ -158,19 +153,40 @@ def ingest_purchases(spark: SparkSession, source: str, target: str,
     return append_to_table(read_feed(spark, source, PURCHASES), target, checkpoint)
 
 
-def dedupe_submissions(spark: SparkSession, source: str, target: str, checkpoint: str,
-                       resend_window: str = "7 days") -> StreamingQuery:
-    """Append each distinct till submission once, dropping re-submissions.
+def dedupe_submissions(spark: SparkSession, source: str, target: str,
+                       checkpoint: str) -> StreamingQuery:
+    """Write each distinct till submission once, dropping re-submissions.
 
-    A submission is all four columns, ``recorded_at`` included.  Because
-    ``recorded_at`` is the arrival time and is part of the key, the
-    watermark on it lets the state of old submissions expire after
-    ``resend_window``, so the state store does not grow with the feed.
+    A submission is all four columns, ``recorded_at`` included, so its copies
+    share an arrival day.  Each micro-batch is compared with what earlier ones
+    wrote for its own days, however long ago; no submission is ever too late.
+    A retried batch replaces its own folder, ``batch=<id>``.
     """
-    stream = (read_feed(spark, source, PURCHASES)
-              .withWatermark("recorded_at", resend_window)
-              .dropDuplicates(list(PURCHASE_COLUMNS)))
-    return append_to_table(stream, target, checkpoint)
+    def write_batch(rows: DataFrame, batch: int) -> None:
+        session = rows.sparkSession
+        new = rows.distinct().withColumn("arrival_day", F.to_date("recorded_at"))
+        if batch:
+            days = new.select("arrival_day").distinct()
+            old = (_submissions(session, target).where(F.col("batch") < batch)
+                   .join(days, "arrival_day", "left_semi").alias("old"))
+            same = [F.col(f"new.{c}").eqNullSafe(F.col(f"old.{c}")) for c in PURCHASE_COLUMNS]
+            new = new.alias("new").join(old, same, "left_anti")
+        (new.write.mode("overwrite").option("partitionOverwriteMode", "static")
+         .partitionBy("arrival_day").parquet(f"{target}/batch={batch}"))
+
+    return (read_feed(spark, source, PURCHASES).writeStream
+            .option("checkpointLocation", checkpoint).trigger(availableNow=True)
+            .foreachBatch(write_batch).start())
+
+
+def _submissions(spark: SparkSession, target: str) -> DataFrame:
+    schema = StructType([*PURCHASES.fields]).add("batch", "long").add("arrival_day", "date")
+    return spark.read.schema(schema).parquet(target)
+
+
+def read_submissions(spark: SparkSession, target: str) -> DataFrame:
+    """The distinct submissions written by ``dedupe_submissions``."""
+    return _submissions(spark, target).select(*PURCHASE_COLUMNS)
 
 
 def member_flags(spark: SparkSession, source: str, menu: DataFrame, members: DataFrame,
@@ -196,22 +212,15 @@ def loyalty_points(spark: SparkSession, source: str, menu: DataFrame, target: st
 
 
 def daily_revenue(spark: SparkSession, source: str, menu: DataFrame, target: str,
-                  checkpoint: str, late_days: int = 60) -> StreamingQuery:
-    """Revenue and purchases per order date, accepting records ``late_days`` late.
+                  checkpoint: str) -> StreamingQuery:
+    """Revenue and purchases per order date, however late a record arrives.
 
-    The event time is the order date.  The feed arrives in recording order,
-    so a record ``late_days`` late is at most that far behind the newest
-    order date seen; one extra day covers the day granularity.  Days older
-    than the watermark are final and leave the state store.
+    The state holds one row per calendar day, so no day ever needs to be closed.
     """
-    stream = (_with_menu(read_feed(spark, source, PURCHASES), menu)
-              .withColumn("_event", F.col("order_date").cast("timestamp"))
-              .withWatermark("_event", f"{late_days + 1} days"))
-    totals = stream.groupBy("_event").agg(
-        F.sum("price").cast("decimal(22,2)").alias("revenue"),
-        F.count(F.lit(1)).alias("purchases"))
-    return upsert_totals(totals.select(F.to_date("_event").alias("order_date"), "revenue",
-                                       "purchases"), target, checkpoint)
+    totals = (_with_menu(read_feed(spark, source, PURCHASES), menu).groupBy("order_date")
+              .agg(F.sum("price").cast("decimal(22,2)").alias("revenue"),
+                   F.count(F.lit(1)).alias("purchases")))
+    return upsert_totals(totals, target, checkpoint)
 
 
 def sales_month_units(spark: SparkSession, source: str, target: str,

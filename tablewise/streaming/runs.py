@@ -39,7 +39,7 @@ def dedupe_purchase_submissions(spark: SparkSession, folder: str) -> DataFrame:
     target, checkpoint = _folders(spark, "purchase_submissions")
     jobs.run_until_caught_up(jobs.dedupe_submissions(
         spark, table_path(folder, "purchases"), target, checkpoint))
-    return _appended(spark, target, PURCHASES)
+    return jobs.read_submissions(spark, target)
 
 
 def stream_member_flags(spark: SparkSession, folder: str) -> DataFrame:

@@ -92,6 +92,15 @@ def test_demand_forecast_matches_least_squares(spark):
     assert got[("B", D(2021, 6, 1))] == pytest.approx(max(0.0, ib + sb * 3))
 
 
+def test_demand_forecast_holds_products_last_sold_years_ago(spark):
+    # Made-up history: product B was last sold four years before the data ends.
+    facts = spark.createDataFrame([(dt.date(2018, 1, 1), "B", 1, 9, 2018), (dt.date(2022, 1, 1), "A", 1, 5, 2022)],
+                                  FACT_SALES_MONTHLY)
+    products = spark.createDataFrame([("A", "d", "s", "c", "alpha", None)], DIM_PRODUCT)
+    got = models.demand_forecast(facts, products, horizon=1)
+    assert {r.product_code for r in got.collect()} == {"A", "B"}
+
+
 def test_customer_segments_assign_every_customer_to_its_nearest_centre(tables):
     seg = models.customer_segments(tables.fact_sales_monthly, tables.fact_gross_price,
                                    tables.fact_pre_invoice_deductions).collect()

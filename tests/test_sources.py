@@ -9,7 +9,7 @@ from support import duck_rows, normalized, scale_dir
 from tablewise.plans.sales import sales_top_products
 from tablewise.sources import ingest
 from tablewise.sources.merge import KeyedTable
-from tablewise.sources.schemas import ATHLETE_EVENTS, FACT_GROSS_PRICE
+from tablewise.sources.schemas import ATHLETE_EVENTS, FACT_GROSS_PRICE, NOC_REGIONS
 from tablewise.sources.tables import read_table, table_path
 
 
@@ -108,3 +108,26 @@ def test_loaded_folder_feeds_the_analyses_with_partition_pruning(spark, scratch_
     assert "PartitionFilters: [isnotnull(fiscal_year" in out.getvalue()
     assert normalized(tuple(r) for r in from_loaded.collect()) == normalized(
         tuple(r) for r in sales_top_products(spark, folder).collect())
+
+
+def test_reload_replaces_the_table(spark, scratch_dir):
+    # Made-up lookup exports: the first holds a bad row, the corrected one none, the last no row.
+    # A code that ends in a line break is not three letters.
+    target = os.path.join(scratch_dir, "loaded")
+    for number, (rows, report) in enumerate((
+            ([("ABC", "A", None), ("XYZ\n", "B", None)], {"valid": 1, "invalid": 1}),
+            ([("ABC", "A", None), ("XYZ", "B", None)], {"valid": 2}), ([], {}))):
+        source = os.path.join(scratch_dir, f"export-{number}")
+        spark.createDataFrame(rows, "noc string, region string, notes string").write.parquet(source)
+        assert dict(ingest.load_noc_regions(spark, source, target).collect()) == report
+        assert ingest.valid_rows(spark, target, NOC_REGIONS).count() == report.get("valid", 0)
+
+
+def test_facts_of_a_year_that_left_the_source_are_gone(spark, scratch_dir):
+    source, target = os.path.join(scratch_dir, "raw"), os.path.join(scratch_dir, "loaded")
+    for name in ("dim_product", "dim_customer"):
+        read_table(spark, scale_dir("odd"), name).write.parquet(table_path(source, name))
+    facts = read_table(spark, scale_dir("odd"), "fact_sales_monthly")
+    for kept in (facts, facts.where("fiscal_year <> 2021")):
+        kept.write.mode("overwrite").parquet(table_path(source, "fact_sales_monthly"))
+        assert ingest.load_sales_facts(spark, source, target).count() == kept.count()

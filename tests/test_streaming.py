@@ -7,6 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from support import duck_rows, normalized, scale_dir
+from tablewise.plans.games import analyses as G
 from tablewise.plans.loyalty import analyses as L
 from tablewise.sources.schemas import PURCHASES
 from tablewise.sources.tables import read_table
@@ -56,7 +57,7 @@ def test_dedupe_keeps_one_row_per_submission(spark, scratch_dir):
     jobs.run_until_caught_up(jobs.dedupe_submissions(
         spark, os.path.join(folder, "purchases.parquet"), target, checkpoint))
     _, expected = duck_rows(folder, "SELECT DISTINCT * FROM purchases")
-    got = spark.read.schema(PURCHASES).parquet(target).collect()
+    got = jobs.read_submissions(spark, target).collect()
     assert normalized(tuple(r) for r in got) == normalized(expected)
 
 
@@ -111,7 +112,7 @@ def test_dedupe_drops_resubmissions_landing_in_later_files(spark, purchases, scr
         os.symlink(os.path.join(staged, part), os.path.join(feed, part))
         jobs.run_until_caught_up(jobs.dedupe_submissions(spark, feed + "/*", target,
                                                          checkpoint))
-    got = spark.read.schema(PURCHASES).parquet(target)
+    got = jobs.read_submissions(spark, target)
     assert same(got, purchases.distinct())
 
 
@@ -131,3 +132,49 @@ def test_member_flags_append_once_across_restarts(spark, purchases, scratch_dir)
     got = spark.read.parquet(target).select("customer_id", "order_date", "product_name",
                                             "price", "member")
     assert same(got, L.member_flag(purchases, menu, members))
+
+
+def arrivals(parts, staged, feed):
+    """Link the staged files into the feed one by one, yielding after each."""
+    os.makedirs(feed)
+    for part in parts:
+        os.symlink(os.path.join(staged, part), os.path.join(feed, part))
+        yield feed + "/*"
+
+
+def test_older_files_landing_last_lose_no_row(spark, purchases, scratch_dir):
+    staged = os.path.join(scratch_dir, "staged")
+    land(purchases, staged, 3)
+    menu = read_table(spark, scale_dir("odd"), "menu")
+    newest_first = sorted(os.listdir(staged), reverse=True)
+    # Every file is a run of its own, so each one also follows a restart.
+    for feed in arrivals(newest_first, staged, os.path.join(scratch_dir, "feed")):
+        jobs.run_until_caught_up(jobs.dedupe_submissions(
+            spark, feed, os.path.join(scratch_dir, "s"), os.path.join(scratch_dir, "sc")))
+        jobs.run_until_caught_up(jobs.daily_revenue(
+            spark, feed, menu, os.path.join(scratch_dir, "d"), os.path.join(scratch_dir, "dc")))
+    assert same(jobs.read_submissions(spark, os.path.join(scratch_dir, "s")), purchases.distinct())
+    expected = (L.with_items(purchases, menu).groupBy("order_date")
+                .agg(F.sum("price").cast("decimal(22,2)").alias("revenue"),
+                     F.count(F.lit(1)).alias("purchases")))
+    assert same(jobs.read_totals(spark, os.path.join(scratch_dir, "d"), ["order_date"]), expected)
+
+
+def test_month_units_and_medals_equal_batch_results_after_restarts(spark, scratch_dir):
+    folder = scale_dir("odd")
+    facts, entries = read_table(spark, folder, "fact_sales_monthly"), read_table(
+        spark, folder, "athlete_events")
+    regions = read_table(spark, folder, "noc_regions")
+    for name, table in (("facts", facts), ("entries", entries)):
+        for i, part in enumerate(table.randomSplit([1.0, 1.0, 1.0], 5)):
+            part.coalesce(1).write.parquet(os.path.join(scratch_dir, name, f"part={i}"))
+    parts = ["part=2", "part=0", "part=1"]
+    units, medals = os.path.join(scratch_dir, "u"), os.path.join(scratch_dir, "m")
+    for feed in arrivals(parts, os.path.join(scratch_dir, "facts"), os.path.join(scratch_dir, "f")):
+        jobs.run_until_caught_up(jobs.sales_month_units(spark, feed, units, units + "-c"))
+    for feed in arrivals(parts, os.path.join(scratch_dir, "entries"), os.path.join(scratch_dir, "e")):
+        jobs.run_until_caught_up(jobs.medal_table(spark, feed, regions, medals, medals + "-c"))
+    assert same(jobs.read_totals(spark, units, ["fiscal_year", "date"]),
+                facts.groupBy("fiscal_year", "date").agg(
+                    F.sum("sold_quantity").alias("units"), F.count(F.lit(1)).alias("fact_rows")))
+    assert same(jobs.read_totals(spark, medals, ["region"]), G.medal_table(entries, regions))
