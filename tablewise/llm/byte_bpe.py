@@ -26,6 +26,8 @@ from tablewise.llm.chunks import Lists, Numbering, split_chunks
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
                  r"|\s+(?!\S)|\s+")
 WORD_BITS = 64
+# Texts are encoded in groups of about this size, which bounds a worker's memory.
+CHARACTERS_AT_ONCE = 12_000_000
 
 
 class RankQueue:
@@ -227,10 +229,18 @@ def encode(df: DataFrame, rank_path: str, text: str = "text", ids: str = "ids")
 
     @F.arrow_udf("array<int>")
     def encoded(texts: pa.Array) -> pa.Array:
-        parts = _vocabulary(ranks.value).encode([text or "" for text in texts.to_pylist()])
+        vocabulary = _vocabulary(ranks.value)
+        parts, held, size = [], [], 0
+        for text in texts:
+            held.append(text.as_py() or "")
+            size += len(held[-1])
+            if size > CHARACTERS_AT_ONCE:
+                parts.extend(ids.astype(np.int32) for ids in vocabulary.encode(held))
+                held, size = [], 0
+        parts.extend(ids.astype(np.int32) for ids in vocabulary.encode(held))
         ends = np.cumsum([0, *map(len, parts)])
-        flat = np.concatenate([*parts, np.empty(0, np.int64)])
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat, pa.int32()))
+        flat = np.concatenate([*parts, np.empty(0, np.int32)])
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat))
 
     return df.withColumn(ids, encoded(F.col(text)))
 
