@@ -17,19 +17,19 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewise.llm.chunks import Numbering
 from tablewise.llm.components import connected
 
 SHINGLE = 5
-_ODD = np.uint64(0x9E3779B97F4A7C15)
+_ODD = 0x9E3779B97F4A7C15
 
 
 def mixed(values: np.ndarray, salt: int) -> np.ndarray:
     """64-bit hashes of 64-bit numbers (the splitmix finaliser)."""
-    h = values + _ODD * np.uint64(2 * salt + 1)
+    h = values + np.uint64(_ODD * (2 * salt + 1) % 2**64)
     h = (h ^ (h >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
     h = (h ^ (h >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
     return h ^ (h >> np.uint64(31))
@@ -144,6 +144,35 @@ def _similar(pairs: DataFrame, units: DataFrame, threshold: float) -> DataFrame:
             .where(shared >= threshold * (total - shared)).select("a", "b"))
 
 
+def _rare_units(texts: DataFrame, threshold: float) -> DataFrame:
+    """The rarest units of every text, enough of them that two similar texts share one.
+
+    ``texts`` has ``units`` and any other columns, of which ``id`` is the key.  Each
+    row of the result is a ``unit`` with its ``place`` from 0 among the ``size`` units
+    of its text, ordered by the number of texts that hold them.
+    """
+    units = texts.withColumn("size", F.size("units")).withColumn("unit", F.explode("units")).drop("units")
+    often = units.groupBy("unit").agg(F.count("*").alias("often"))
+    order = Window.partitionBy("id").orderBy("often", "unit")
+    return (units.join(often, "unit").withColumn("place", F.dense_rank().over(order) - 1)
+            .where(F.col("place") <= (1 - threshold) * F.col("size") + 1e-6).drop("often"))
+
+
+def _rare_pairs(rare: DataFrame, threshold: float) -> DataFrame:
+    """Pairs (a, b) of different parts that share a rare unit and may be similar.
+
+    All units that two texts share come from their first shared one onwards, which
+    bounds their number.  A pair needs one text that is ``few``.
+    """
+    left = rare.where("few").select("unit", *[F.col(name).alias(f"{name}_a")
+                                              for name in ("id", "part", "size", "place")])
+    most = F.least(F.col("size_a") - F.col("place_a"), F.col("size") - F.col("place"))
+    needed = threshold / (1 + threshold) * (F.col("size_a") + F.col("size"))
+    return (left.join(rare, "unit")
+            .where((most >= needed - 1e-6) & F.expr("part_a <> part and (not few or id_a < id)"))
+            .select(F.least("id_a", "id").alias("a"), F.greatest("id_a", "id").alias("b")).distinct())
+
+
 def near_duplicates(docs: DataFrame, folder: str, threshold: float = 0.8, bands: int = 25,
                     rows: int = 5, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The id of every document, its ``class_id`` and whether it is ``kept``.
@@ -154,9 +183,12 @@ def near_duplicates(docs: DataFrame, folder: str, threshold: float = 0.8, bands:
     same words are copies, also such without any word, as which nulls count.
 
     A pair at 0.8 shares none of the 25 bands with a chance of 5 in 100,000.  Every
-    text is first compared with the smallest id that it shares a band with.  What is
-    still apart within a band afterwards is compared pair by pair, so a group of
-    copies costs as many comparisons as it has members.  Tables go below ``folder``.
+    text is first compared with one hub, the text of its bands that shares most bands
+    with others, so a group of copies costs as many comparisons as it has members.
+    Texts that are still apart within a band are compared if they also share one of
+    their rarest shingles, as all similar texts do.  A large group of texts that
+    resemble each other a little less than ``threshold`` thus makes few pairs.
+    Tables go below ``folder``.
     """
     spark = docs.sparkSession
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
@@ -172,13 +204,14 @@ def near_duplicates(docs: DataFrame, folder: str, threshold: float = 0.8, bands:
     banded = spark.read.parquet(f"{folder}/bands")
     units = sketches.select("id", "units")
 
-    groups = (banded.groupBy("band", "key").agg(F.min("id").alias("first"), F.max("id").alias("last"))
-              .where("first < last").select("band", "key", "first"))
-    shared = banded.join(groups, ["band", "key"])
-    shared.write.parquet(f"{folder}/shared")
+    groups = banded.groupBy("band", "key").agg(F.count("*").alias("n")).where("n > 1")
+    banded.join(groups, ["band", "key"]).write.parquet(f"{folder}/shared")
     shared = spark.read.parquet(f"{folder}/shared")
-    nearest = (shared.groupBy("id").agg(F.min("first").alias("a")).where("a < id")
-               .select("a", F.col("id").alias("b")))
+    met = shared.groupBy("id").agg(F.sum("n").alias("met"))
+    hubs = (shared.join(met, "id").groupBy("band", "key")
+            .agg(F.max(F.struct("met", "id")).alias("hub")))
+    nearest = (shared.join(hubs, ["band", "key"]).groupBy("id").agg(F.max("hub")["id"].alias("a"))
+               .where("a <> id").select("a", F.col("id").alias("b")))
     _similar(nearest, units, threshold).write.parquet(f"{folder}/links-1")
     links = spark.read.parquet(f"{folder}/links-1")
     parts = connected(links, f"{folder}/components-1")
@@ -190,12 +223,10 @@ def near_duplicates(docs: DataFrame, folder: str, threshold: float = 0.8, bands:
     split = (sizes.groupBy("band", "key").agg(F.count("*").alias("parts"),
                                               F.max_by("part", F.struct("n", "part")).alias("main"))
              .where("parts > 1").drop("parts"))
-    apart = placed.join(split, ["band", "key"])
-    few = apart.where("part <> main").select("band", "key", F.col("id").alias("a"),
-                                             F.col("part").alias("part_a"))
-    pairs = (few.join(apart, ["band", "key"])
-             .where("part_a <> part and (part = main or a < id)")
-             .select(F.least("a", "id").alias("a"), F.greatest("a", "id").alias("b")).distinct())
+    apart = (placed.join(split, ["band", "key"]).groupBy("id", "part")
+             .agg(F.max(F.col("part") != F.col("main")).alias("few")))
+    _rare_units(apart.join(units, "id"), threshold).write.parquet(f"{folder}/rare-units")
+    pairs = _rare_pairs(spark.read.parquet(f"{folder}/rare-units"), threshold)
     _similar(pairs, units, threshold).write.parquet(f"{folder}/links-2")
     links = spark.read.parquet(f"{folder}/links-2").unionByName(links)
     parts = connected(links, f"{folder}/components-2").withColumnRenamed("id", "rep")
