@@ -287,30 +287,35 @@ def unvalued_facts(facts: DataFrame, products: DataFrame, customers: DataFrame,
                    prices: DataFrame) -> DataFrame:
     """Count of fact rows per fiscal year and reason they cannot be valued.
 
-    Facts are first reduced to counts per (fiscal year, product, customer,
-    flags), which removes the month grain before the lookups; the three key
-    sets are distinct, so the left joins never duplicate a fact.
+    The reasons are counted independently, so facts are summed per (year, product)
+    and per (year, customer) before they meet the lookups.  The three key sets are
+    distinct, so the left joins never duplicate a count.
     """
-    mismatch = F.col("fiscal_year") != fiscal_year_of("date")
-    reduced = (facts.groupBy("fiscal_year", "product_code", "customer_code",
-                             F.col("sold_quantity").isNull().alias("_null_qty"),
-                             mismatch.alias("_mismatch"))
-               .agg(F.count(F.lit(1)).alias("_rows")))
+    rows = F.count(F.lit(1)).alias("_rows")
+    per_product = facts.groupBy(*PRICE_KEYS).agg(
+        rows, F.count_if(F.col("sold_quantity").isNull()).alias("null_quantity"),
+        F.count_if(F.col("fiscal_year") != fiscal_year_of("date")).alias("fiscal_year_mismatch"))
+    per_customer = facts.groupBy("fiscal_year", "customer_code").agg(rows)
     known_p = products.select("product_code").distinct().withColumn("_kp", F.lit(True))
     known_c = customers.select("customer_code").distinct().withColumn("_kc", F.lit(True))
-    priced_keys = (prices.select(*PRICE_KEYS).distinct().withColumn("_pr", F.lit(True)))
-    flagged = (reduced.join(known_p, "product_code", "left")
-               .join(known_c, "customer_code", "left")
-               .join(priced_keys, list(PRICE_KEYS), "left"))
-    reasons = F.array_compact(F.array(
-        F.when(F.col("_kp").isNull(), F.lit("unknown_product")),
-        F.when(F.col("_kc").isNull(), F.lit("unknown_customer")),
-        F.when(F.col("_pr").isNull(), F.lit("no_price")),
-        F.when(F.col("_null_qty"), F.lit("null_quantity")),
-        F.when(F.col("_mismatch"), F.lit("fiscal_year_mismatch"))))
-    return (flagged.select("fiscal_year", F.explode(reasons).alias("reason"), "_rows")
-            .groupBy("fiscal_year", "reason")
-            .agg(F.sum("_rows").cast("bigint").alias("fact_rows")))
+    priced_keys = prices.select(*PRICE_KEYS).distinct().withColumn("_pr", F.lit(True))
+
+    def missing(flag: str, reason: str):
+        return F.sum(F.when(F.col(flag).isNull(), F.col("_rows"))).alias(reason)
+
+    def listed(per_year: DataFrame) -> DataFrame:
+        reasons = [c for c in per_year.columns if c != "fiscal_year"]
+        return (per_year.unpivot("fiscal_year", reasons, "reason", "fact_rows")
+                .where(F.col("fact_rows") > 0))
+
+    by_product = (per_product.join(known_p, "product_code", "left")
+                  .join(priced_keys, list(PRICE_KEYS), "left").groupBy("fiscal_year")
+                  .agg(missing("_kp", "unknown_product"), missing("_pr", "no_price"),
+                       F.sum("null_quantity").alias("null_quantity"),
+                       F.sum("fiscal_year_mismatch").alias("fiscal_year_mismatch")))
+    by_customer = (per_customer.join(known_c, "customer_code", "left").groupBy("fiscal_year")
+                   .agg(missing("_kc", "unknown_customer")))
+    return listed(by_product).unionByName(listed(by_customer))
 
 
 def monthly_units_by_segment(facts: DataFrame, products: DataFrame) -> DataFrame:
