@@ -136,6 +136,16 @@ def _sketches(docs: DataFrame, bands: int, rows: int) -> DataFrame:
     return docs.mapInArrow(sketch, f"id {kind}, copy_of binary, bands array<bigint>, units array<int>")
 
 
+def _written(table: DataFrame, path: str) -> DataFrame:
+    """``table`` as read back from ``path``.
+
+    Besides saving repeated work, this lets Spark split a hot key of a join: it
+    can't where one side comes straight from a grouping by the same key.
+    """
+    table.write.parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
+
+
 def _similar(pairs: DataFrame, units: DataFrame, threshold: float) -> DataFrame:
     """The pairs (a, b) whose shared units make up ``threshold`` of their union."""
     shared = F.size(F.array_intersect("units_a", "units_b"))
@@ -144,15 +154,16 @@ def _similar(pairs: DataFrame, units: DataFrame, threshold: float) -> DataFrame:
             .where(shared >= threshold * (total - shared)).select("a", "b"))
 
 
-def _rare_units(texts: DataFrame, threshold: float) -> DataFrame:
+def _rare_units(texts: DataFrame, threshold: float, folder: str) -> DataFrame:
     """The rarest units of every text, enough of them that two similar texts share one.
 
     ``texts`` has ``units`` and any other columns, of which ``id`` is the key.  Each
     row of the result is a ``unit`` with its ``place`` from 0 among the ``size`` units
-    of its text, ordered by the number of texts that hold them.
+    of its text, ordered by the number of texts that hold them.  Those numbers are
+    written below ``folder``.
     """
     units = texts.withColumn("size", F.size("units")).withColumn("unit", F.explode("units")).drop("units")
-    often = units.groupBy("unit").agg(F.count("*").alias("often"))
+    often = _written(units.groupBy("unit").agg(F.count("*").alias("often")), f"{folder}/often")
     order = Window.partitionBy("id").orderBy("often", "unit")
     return (units.join(often, "unit").withColumn("place", F.dense_rank().over(order) - 1)
             .where(F.col("place") <= (1 - threshold) * F.col("size") + 1e-6).drop("often"))
@@ -190,46 +201,39 @@ def near_duplicates(docs: DataFrame, folder: str, threshold: float = 0.8, bands:
     resemble each other a little less than ``threshold`` thus makes few pairs.
     Tables go below ``folder``.
     """
-    spark = docs.sparkSession
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    _sketches(source, bands, rows).write.parquet(f"{folder}/sketches")
-    sketches = spark.read.parquet(f"{folder}/sketches")
-    copies = sketches.groupBy("copy_of").agg(F.min("id").alias("rep"))
-    (sketches.select("id", "copy_of").join(copies, "copy_of").select("id", "rep")
-     .write.parquet(f"{folder}/copies"))
-    member = spark.read.parquet(f"{folder}/copies")
-    own = member.where("id = rep").select("id").distinct()
-    (sketches.select("id", F.posexplode("bands").alias("band", "key")).join(own, "id", "left_semi")
-     .write.parquet(f"{folder}/bands"))
-    banded = spark.read.parquet(f"{folder}/bands")
+    sketches = _written(_sketches(source, bands, rows), f"{folder}/sketches")
+    firsts = _written(sketches.groupBy("copy_of").agg(F.min("id").alias("rep")), f"{folder}/firsts")
+    member = _written(sketches.select("id", "copy_of").join(firsts, "copy_of").select("id", "rep"),
+                      f"{folder}/copies")
+    own = firsts.select(F.col("rep").alias("id"))
+    banded = _written(sketches.select("id", F.posexplode("bands").alias("band", "key"))
+                      .join(own, "id", "left_semi"), f"{folder}/bands")
     units = sketches.select("id", "units")
 
-    groups = banded.groupBy("band", "key").agg(F.count("*").alias("n")).where("n > 1")
-    banded.join(groups, ["band", "key"]).write.parquet(f"{folder}/shared")
-    shared = spark.read.parquet(f"{folder}/shared")
+    groups = _written(banded.groupBy("band", "key").agg(F.count("*").alias("n")).where("n > 1"),
+                      f"{folder}/groups")
+    shared = _written(banded.join(groups, ["band", "key"]), f"{folder}/shared")
     met = shared.groupBy("id").agg(F.sum("n").alias("met"))
-    hubs = (shared.join(met, "id").groupBy("band", "key")
-            .agg(F.max(F.struct("met", "id")).alias("hub")))
+    hubs = _written(shared.join(met, "id").groupBy("band", "key")
+                    .agg(F.max(F.struct("met", "id")).alias("hub")), f"{folder}/hubs")
     nearest = (shared.join(hubs, ["band", "key"]).groupBy("id").agg(F.max("hub")["id"].alias("a"))
                .where("a <> id").select("a", F.col("id").alias("b")))
-    _similar(nearest, units, threshold).write.parquet(f"{folder}/links-1")
-    links = spark.read.parquet(f"{folder}/links-1")
-    parts = connected(links, f"{folder}/components-1")
+    near = _written(_similar(nearest, units, threshold), f"{folder}/links-1")
+    parts = connected(near, f"{folder}/components-1")
 
     placed = (shared.join(parts, "id", "left")
               .select("band", "key", "id", F.coalesce("component", "id").alias("part")))
     # The commonest part of a band's group needs no comparison within itself.
     sizes = placed.groupBy("band", "key", "part").agg(F.count("*").alias("n"))
-    split = (sizes.groupBy("band", "key").agg(F.count("*").alias("parts"),
-                                              F.max_by("part", F.struct("n", "part")).alias("main"))
-             .where("parts > 1").drop("parts"))
-    apart = (placed.join(split, ["band", "key"]).groupBy("id", "part")
-             .agg(F.max(F.col("part") != F.col("main")).alias("few")))
-    _rare_units(apart.join(units, "id"), threshold).write.parquet(f"{folder}/rare-units")
-    pairs = _rare_pairs(spark.read.parquet(f"{folder}/rare-units"), threshold)
-    _similar(pairs, units, threshold).write.parquet(f"{folder}/links-2")
-    links = spark.read.parquet(f"{folder}/links-2").unionByName(links)
-    parts = connected(links, f"{folder}/components-2").withColumnRenamed("id", "rep")
+    split = _written(sizes.groupBy("band", "key")
+                     .agg(F.count("*").alias("parts"), F.max_by("part", F.struct("n", "part")).alias("main"))
+                     .where("parts > 1").drop("parts"), f"{folder}/split")
+    apart = _written(placed.join(split, ["band", "key"]).groupBy("id", "part")
+                     .agg(F.max(F.col("part") != F.col("main")).alias("few")), f"{folder}/apart")
+    rare = _written(_rare_units(apart.join(units, "id"), threshold, folder), f"{folder}/rare-units")
+    far = _written(_similar(_rare_pairs(rare, threshold), units, threshold), f"{folder}/links-2")
+    parts = connected(far.unionByName(near), f"{folder}/components-2").withColumnRenamed("id", "rep")
     return (member.join(parts, "rep", "left")
             .select(F.col("id").alias(id_col), F.coalesce("component", "rep").alias("class_id"))
             .withColumn("kept", F.col(id_col) == F.col("class_id")))
