@@ -1,21 +1,23 @@
 """Quality rules for documents: counts over words and lines, and a likelihood ratio.
 
-The ratio compares two multinomials over hashed n-grams, one of trusted
-documents and one of the whole corpus.  A document's score is the mean
+The ratio compares two multinomials over n-grams, one of all trusted documents
+and one of the whole corpus.  A document's score is the mean
 log-likelihood ratio of its n-grams, so its length has no influence, and every
 document whose score reaches the threshold passes.
 """
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewise.llm.columns import WHITE_SPACE, bind, words
+from tablewise.session import run_folder
 
 WINDOW = 8
+# Up to so many trusted ids, and so many of the most frequent n-grams, are sent to every task.
+MOST_SENT = 2_000_000
+MOST_COMMON = 200_000
 
 
 def repeated_words(tokens: Column) -> Column:
@@ -59,53 +61,62 @@ def counts(text: Column) -> Column:
         repeated_words(tokens).cast("long").alias("n_repeat_words")))
 
 
-def buckets(text: Column, size: int) -> Column:
-    """Hash buckets of the text's pieces and of its pairs of neighbouring pieces.
+def n_grams(text: Column) -> Column:
+    """64-bit hashes of the text's pieces and of its pairs of neighbouring pieces.
 
     A piece is a run of letters, of digits or of other signs.
     """
     pieces = F.regexp_extract_all(text, F.lit(r"\p{L}+|\p{N}+|[^\s\p{L}\p{N}]+"), F.lit(0))
-    return bind(F.transform(pieces, lambda piece: F.hash(piece)), lambda ones: F.concat(
-        F.transform(ones, lambda h: F.pmod(h, F.lit(size))),
-        F.transform(F.slice(ones, 2, F.greatest(F.size(ones) - 1, F.lit(0))),
-                    lambda h, i: F.pmod(F.hash(F.get(ones, i), h), F.lit(size)))))
+    return bind(F.transform(pieces, lambda piece: F.xxhash64(piece)), lambda ones: F.concat(
+        ones, F.transform(F.slice(ones, 2, F.greatest(F.size(ones) - 1, F.lit(0))),
+                          lambda h, i: F.xxhash64(F.get(ones, i), h))))
 
 
-def log_ratios(docs: DataFrame, trusted: DataFrame, size: int = 1 << 14,
-               trusted_rows: int = 10_000, prior: float = 10.0, id_col: str = "doc_id",
-               text_col: str = "text") -> list[float]:
-    """Log ratio of trusted to corpus frequency per bucket.
+def scores(texts: DataFrame, trusted: DataFrame, folder: str, prior: float = 10.0) -> DataFrame:
+    """``key`` and ``score``, the mean log ratio of trusted to corpus frequency, of every text.
 
-    ``prior`` n-grams distributed like the corpus are added to every bucket of the
-    trusted side, so rare n-grams speak neither for nor against a document.
+    ``texts`` has ``key``, ``id`` and ``text``, and ``trusted`` has ``id``; texts without
+    n-grams are left out.  ``prior`` n-grams distributed like the corpus are added to
+    every n-gram of the trusted side, so rare n-grams speak neither for nor against
+    a document.
 
-    The corpus side counts every document.  The trusted side counts those named in
-    ``trusted`` (a column of ids), at most ``trusted_rows`` of them in the order of
-    their hashed ids; that bound also lets the ids be broadcast.
+    Every n-gram is counted in all texts.  The few that are frequent in a sample are
+    counted first, below ``folder``, and sent to every task.  The others, none of
+    them frequent enough to burden one task, meet once by their hashes, which counts
+    and weighs them together.
     """
-    few = (trusted.select(F.col(id_col).alias("id")).where("id is not null").distinct()
-           .orderBy(F.xxhash64("id"), "id").limit(trusted_rows).withColumn("trusted", F.lit(1)))
-    table = (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-             .join(F.broadcast(few), "id", "left")
-             .select("trusted", F.explode(buckets(F.col("text"), size)).alias("bucket"))
-             .groupBy("bucket").agg(F.count("*").alias("corpus"), F.count("trusted").alias("good"))
-             .collect())      # one row per bucket at most
-    corpus = sum(row["corpus"] for row in table)
-    good = sum(row["good"] for row in table)
-    ratios = [0.0] * size
-    for row in table:
-        expected = row["corpus"] / corpus * good
-        ratios[row["bucket"]] = math.log((row["good"] + prior) / (expected + prior))
-    return ratios
-
-
-def score(text: Column, ratios: list[float]) -> Column:
-    """Mean log ratio of the text's n-grams; 0 for a text without any."""
-    table = F.split(F.lit(",".join(f"{ratio:.5f}" for ratio in ratios)), ",").cast("array<double>")
-    grams = buckets(text, len(ratios))
-    return bind(grams, lambda found: F.when(F.size(found) > 0, F.aggregate(
-        found, F.lit(0.0), lambda total, bucket: total + F.get(table, bucket))
-        / F.size(found)).otherwise(0.0))
+    spark = texts.sparkSession
+    ids = trusted.where("id is not null").distinct().withColumn("good", F.lit(1))
+    if ids.count() <= MOST_SENT:        # else Spark moves the texts to their ids
+        ids = F.broadcast(ids)
+    grams = texts.join(ids, "id", "left").select("key", "good", F.explode(n_grams(F.col("text"))).alias("gram"))
+
+    (texts.where(F.pmod("key", F.lit(50)) == 0).select(F.explode(n_grams(F.col("text"))).alias("gram"))
+     .groupBy("gram").agg(F.count("*").alias("n")).write.parquet(f"{folder}/sample"))
+    sample = spark.read.parquet(f"{folder}/sample")
+    least = (sample.agg(F.sum("n")).first()[0] or 0) / MOST_COMMON
+    frequent = F.broadcast(sample.where(F.col("n") >= least).select("gram", F.col("gram").alias("common")))
+    # The row without a hash holds the number of all other n-grams.
+    (grams.join(frequent, "gram", "left").groupBy("common")
+     .agg(F.count("*").alias("corpus"), F.count("good").alias("good")).write.parquet(f"{folder}/common"))
+    counted = spark.read.parquet(f"{folder}/common")
+    total = counted.agg(F.sum("corpus").alias("corpus"), F.sum("good").alias("good")).first()
+    share = (total["good"] or 0) / (total["corpus"] or 1)
+
+    def weight(corpus: Column, good: Column) -> Column:
+        # In whole millionths, so that sums do not depend on their order.
+        return F.round(F.log((good + prior) / (corpus * share + prior)) * 1e6).cast("long").alias("weight")
+
+    def summed(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("key").agg(F.sum("weight").alias("weight"), F.count("*").alias("n"))
+
+    common = F.broadcast(counted.where("common is not null")
+                         .select(F.col("common").alias("gram"), weight(F.col("corpus"), F.col("good"))))
+    same = Window.partitionBy("gram")
+    others = (grams.join(common, "gram", "left_anti")
+              .select("key", weight(F.count("*").over(same), F.count("good").over(same))))
+    return (summed(grams.drop("good").join(common, "gram")).union(summed(others)).groupBy("key")
+            .agg((F.sum("weight") / F.sum("n") / 1e6).alias("score")))
 
 
 def judge(docs: DataFrame, trusted: DataFrame, threshold: float = -0.2, least_words: int = 20,
@@ -116,19 +127,21 @@ def judge(docs: DataFrame, trusted: DataFrame, threshold: float = -0.2, least_wo
     words, or more than ``repeat_percent`` percent of them inside repeated
     windows), ``score`` and ``kept``: not ``base_failed`` and a score of at least
     ``threshold``.  A null text counts as empty.  Without any trusted document all
-    scores are 0 and only the base rules decide.
+    scores are 0 and only the base rules decide.  Frequent n-grams are
+    written below the session's shared folder.
     """
-    ratios = log_ratios(docs, trusted, id_col=id_col, text_col=text_col)
+    folder = run_folder(docs.sparkSession, "quality-rules")
     text = F.coalesce(F.col(text_col), F.lit(""))
-
-    def verdict(found: Column) -> Column:
-        failed = ((found["n_words"] < least_words)
-                  | (100 * found["n_repeat_words"] > repeat_percent * found["n_words"]))
-        return bind(F.struct(failed.alias("failed"), score(text, ratios).alias("score")),
-                    lambda x: F.struct(*[found[name].alias(name) for name in
-                                         ("n_words", "word_chars", "n_symbols", "n_dup_lines",
-                                          "n_repeat_words")],
-                                       x["failed"].alias("base_failed"), x["score"].alias("score"),
-                                       (~x["failed"] & (x["score"] >= threshold)).alias("kept")))
-
-    return docs.withColumn("quality", bind(counts(text), verdict))
+    # Rows with the same id and text share a key, and their common mean is that of each.
+    key = F.xxhash64(id_col, text).alias("key")
+    scored = scores(docs.select(key, F.col(id_col).alias("id"), text.alias("text")),
+                    trusted.select(F.col(id_col).alias("id")), folder)
+    rows = (docs.select(F.struct("*").alias("row"), key, counts(text).alias("found"))
+            .join(scored, "key", "left"))
+    failed = ((F.col("found.n_words") < least_words)
+              | (100 * F.col("found.n_repeat_words") > repeat_percent * F.col("found.n_words")))
+    score = F.coalesce("score", F.lit(0.0))
+    quality = F.struct("found.*", failed.alias("base_failed"), score.alias("score"),
+                       (~failed & (score >= threshold)).alias("kept"))
+    return rows.select(*[F.col("row")[name].alias(name) for name in docs.columns if name != "quality"],
+                       quality.alias("quality"))
