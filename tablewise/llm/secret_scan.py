@@ -32,6 +32,15 @@ class Rule(NamedTuple):
         return hashlib.sha256(repr(tuple(self)).encode()).hexdigest()[:16]
 
 
+# White space, written-out line breaks and signs that quote or indent lines.
+_GAP = r"""(?:[\s>#*|"',+]|\\[nrt])++"""
+# A key up to its END line.  If that is missing, its headers and base64 lines.
+PRIVATE_KEY = (
+    r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----(?:"
+    r"[^-]*+(?:-(?!----)[^-]*+)*+-----END [A-Z ]{0,20}PRIVATE KEY-----"
+    rf"|(?:{_GAP}(?:Proc-Type|DEK-Info|Comment):[^\n\\]*+)*+(?:{_GAP}[A-Za-z0-9+/=]{{16,}}+)*+"
+    rf"""(?:{_GAP}[A-Za-z0-9+/=]++(?=[\x20\t\r]*(?:\n|\z)|["'\\]))?+)""")
+
 RULES = (
     Rule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
                    r"([A-Za-z0-9+/_.=-]+)", group=2, least=6),
@@ -39,7 +48,7 @@ RULES = (
     # pattern drops the same matches as a check afterwards.
     Rule("access", r"AKIA[A-Z0-9]{16,}"),
     Rule("hex", r"[0-9a-f]{24,}"),
-    Rule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----"),
+    Rule("private_key", PRIVATE_KEY),
     Rule("web_token", r"eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}"),
     Rule("code_host", r"gh[pousr]_[A-Za-z0-9]{36,}"),
 )
