@@ -31,35 +31,69 @@ VOID = frozenset("area base br col embed hr img input link meta source track wbr
 INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i ins kbd mark q s samp small "
                    "span strong sub sup time tt u var wbr".split())
 CONTAINERS = frozenset("article body div main section td".split())
-# Parts of a page that are never its article, by tag and by words in class, id or role.
-ASIDE_TAGS = frozenset("aside button dialog footer form head header menu nav select".split())
+# Parts of a page that are never its article, by tag, and such that seldom are, by class, id or role.
+ASIDE_TAGS = frozenset("aside button dialog footer head header menu nav select".split())
 ASIDE_NAMES = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments "
     "consent cookie cookies disqus footer header masthead menu nav navbar navigation newsletter "
     "notice notices pagination popup promo related share sidebar social sponsor sponsored subscribe "
     "widget".split())
+# Words that such a name may add; others, as in "with-sidebar", give it another meaning.
+PLACES = frozenset("area bar block body bottom box buttons container content inner item left links list "
+                   "main outer right section site slot top unit wrap wrapper".split())
 CLOSES_P = frozenset("address article aside blockquote div dl fieldset footer form h1 h2 h3 h4 h5 "
                      "h6 header hr main nav ol p pre section table ul".split())
 
 
-def text_parts(html: str) -> Iterator[tuple[tuple[str, ...], str]]:
+def names_aside(attributes: str) -> bool:
+    """Whether a whole class, id or role names an aside, such as ``comments`` or ``site-footer``."""
+    for name in " ".join(map("".join, _NAMES.findall(attributes))).lower().split():
+        found = set(_WORD.findall(name))
+        if not ASIDE_NAMES.isdisjoint(found) and found <= ASIDE_NAMES | PLACES:
+            return True
+    return False
+
+
+def text_parts(html: str) -> list[tuple[tuple[str, ...], str]]:
     """Pieces of text outside asides, each with the containers around it.
 
     A container is named by the path from the page's root, ``body/div.postN``.
-    Block boundaries and line breaks come out as a space.
+    Block boundaries and line breaks come out as a space.  Forms and elements with
+    the name of an aside are none if they hold the main element, all articles of
+    the page or nearly all of its text.
     """
-    # Open elements: tag, containers around the content, whether it is an aside.
-    stack: list[tuple[str, tuple[str, ...], bool]] = [("", (), False)]
+    parts: list[tuple[tuple[str, ...], str, tuple[int, ...]]] = []
+    held: Counter[int] = Counter()
+    articles: Counter[int] = Counter()      # under 0 those of the whole page
+    wraps: set[int] = set()
+    for around, text, doubtful, opened in _all_parts(html):
+        parts.append((around, text, doubtful))
+        for number in (0, *doubtful):
+            held[number] += len(text.strip())
+            articles[number] += opened == "article"
+            if opened == "main":
+                wraps.add(number)
+    asides = {number for number in held if number and number not in wraps
+              and not 0 < articles[0] == articles[number] and held[number] < 0.9 * held[0]}
+    return [(around, text) for around, text, doubtful in parts if asides.isdisjoint(doubtful)]
+
+
+def _all_parts(html: str) -> Iterator[tuple[tuple[str, ...], str, tuple[int, ...], str]]:
+    """Text outside the tags of asides: containers, text, numbers of the possible asides
+    around it, and the tag if an article or main element opens here."""
+    # Open elements: tag, containers around the content, whether it is an aside, possible asides.
+    stack: list[tuple[str, tuple[str, ...], bool, tuple[int, ...]]] = [("", (), False, ())]
+    count = 0
     at = 0
     for tag in _MARKUP.finditer(html):
         if tag.start() > at and not stack[-1][2]:
-            yield stack[-1][1], unescape(html[at:tag.start()])
+            yield stack[-1][1], unescape(html[at:tag.start()]), stack[-1][3], ""
         at = tag.end()
         name = (tag[3] or "").lower()
         if not name:
             continue
         if name not in INLINE and not stack[-1][2]:
-            yield stack[-1][1], " "
+            yield stack[-1][1], " ", stack[-1][3], ""
         if tag[2]:
             for depth in range(len(stack) - 1, 0, -1):
                 if stack[depth][0] == name:
@@ -75,21 +109,25 @@ def text_parts(html: str) -> Iterator[tuple[tuple[str, ...], str]]:
                         break
                     if stack[depth][0] not in INLINE:
                         break
-            _, around, aside = stack[-1]
+            _, around, aside, doubtful = stack[-1]
             attributes = tag[4]
-            if not aside and name not in ("html", "body", "article", "main"):
-                named = " ".join(map("".join, _NAMES.findall(attributes))) if attributes else ""
-                aside = name in ASIDE_TAGS or not ASIDE_NAMES.isdisjoint(
-                    _WORD.findall(named.lower()))
+            aside = aside or name in ASIDE_TAGS
+            if not aside and name in ("article", "main"):
+                if name == "main" or not names_aside(attributes):
+                    yield around, "", doubtful, name
+            elif not aside and name not in ("html", "body") and (
+                    name == "form" or attributes and names_aside(attributes)):
+                count += 1
+                doubtful = (*doubtful, count)
             if name in CONTAINERS and not aside:
                 kind = _CLASS.search(attributes) if attributes else None
                 label = name + "".join(f".{_NUMBER.sub('N', word)}" for word in
                                        sorted((kind[1] or kind[2] or kind[3] or "").split())
                                        ) if kind else name
                 around = (*around, f"{around[-1]}/{label}" if around else label)
-            stack.append((name, around, aside))
+            stack.append((name, around, aside, doubtful))
     if at < len(html) and not stack[-1][2]:
-        yield stack[-1][1], unescape(html[at:])
+        yield stack[-1][1], unescape(html[at:]), stack[-1][3], ""
 
 
 def best_container(parts: list[tuple[tuple[str, ...], str]], share: float = 0.7) -> str | None:
@@ -132,14 +170,14 @@ def extract(pages: DataFrame, folder: str, url_col: str = "url", html_col: str =
 
     @F.arrow_udf("string")
     def choice(html: pa.Array) -> pa.Array:
-        return pa.array([best_container(list(text_parts(page.as_py() or ""))) for page in html],
+        return pa.array([best_container(text_parts(page.as_py() or "")) for page in html],
                         pa.string())
 
     @F.arrow_udf("string")
     def extracted(html: pa.Array, winner: pa.Array) -> pa.Array:
         out = []
         for page, path in zip(html, winner):
-            parts = list(text_parts(page.as_py() or ""))
+            parts = text_parts(page.as_py() or "")
             agreed = path.as_py()
             found = text_at(parts, agreed) if agreed else ""
             out.append(found or text_at(parts, best_container(parts)))
