@@ -1,7 +1,7 @@
 """Main text of web pages by consensus on where a host keeps its articles.
 
-Every page names the container that holds most of its running text, as a path of
-tags and classes in which numbers are generalised.  The pages of a host vote,
+Every page names the container of its running text, as a path of tags and classes
+in which numbers are generalised.  The pages of a host vote,
 and all of them are then extracted at the winning path.  A page without such a
 container falls back on its own choice.
 """
@@ -131,9 +131,10 @@ def _all_parts(html: str) -> Iterator[tuple[tuple[str, ...], str, tuple[int, ...
 
 
 def best_container(parts: list[tuple[tuple[str, ...], str]], share: float = 0.7) -> str | None:
-    """Path of the innermost container that holds ``share`` of the page's text.
+    """Path of the innermost article or main element that holds ``share`` of the page's text.
 
-    An article or main element around it is preferred, as it adds the headings.
+    Without one it is the outermost container that does: what it adds to those
+    inside it, such as a heading or a lead, is no aside either.
     """
     held: Counter[str] = Counter()
     total = 0
@@ -148,7 +149,7 @@ def best_container(parts: list[tuple[tuple[str, ...], str]], share: float = 0.7)
     for path in sorted(enough, key=lambda path: (-path.count("/"), path)):
         if re.match(r"(article|main)\b", path.rpartition("/")[2]):
             return path
-    return max(enough, key=lambda path: (path.count("/"), path))
+    return min(enough, key=lambda path: (path.count("/"), path))
 
 
 def text_at(parts: list[tuple[tuple[str, ...], str]], path: str | None) -> str:
