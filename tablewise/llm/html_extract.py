@@ -2,8 +2,8 @@
 
 Every page names the container of its running text, as a path of tags and classes
 in which numbers are generalised.  The pages of a host vote,
-and all of them are then extracted at the winning path.  A page without such a
-container falls back on its own choice.
+and all of them are then extracted at the winning path.  A page that has less than
+most of its text there, as it has another layout, falls back on its own choice.
 """
 
 from __future__ import annotations
@@ -152,6 +152,12 @@ def best_container(parts: list[tuple[tuple[str, ...], str]], share: float = 0.7)
     return min(enough, key=lambda path: (path.count("/"), path))
 
 
+def holds_most(parts: list[tuple[tuple[str, ...], str]], path: str, share: float = 0.7) -> bool:
+    """Whether the containers at ``path`` hold ``share`` of the page's text."""
+    inside = sum(len(text.strip()) for around, text in parts if path in around)
+    return inside > 0 and inside >= share * sum(len(text.strip()) for _, text in parts)
+
+
 def text_at(parts: list[tuple[tuple[str, ...], str]], path: str | None) -> str:
     """The text inside the containers at ``path``, or all of it without one."""
     return " ".join("".join(text for around, text in parts
@@ -180,8 +186,8 @@ def extract(pages: DataFrame, folder: str, url_col: str = "url", html_col: str =
         for page, path in zip(html, winner):
             parts = text_parts(page.as_py() or "")
             agreed = path.as_py()
-            found = text_at(parts, agreed) if agreed else ""
-            out.append(found or text_at(parts, best_container(parts)))
+            out.append(text_at(parts, agreed if agreed and holds_most(parts, agreed)
+                               else best_container(parts)))
         return pa.array(out, pa.string())
 
     votes = (pages.select(host.alias("site"), choice(F.col(html_col)).alias("path"))
