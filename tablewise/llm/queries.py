@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewise.llm import (byte_bpe, embedding_dedup, html_extract, minhash_dedup, packing,
-                           quality_rules, secret_scan, toxicity, url_filter, warc)
+                           quality_rules, secret_scan, token_shards, toxicity, url_filter, warc)
 from tablewise.session import run_folder
 
 
@@ -114,3 +114,13 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     return (warc.resolved(warc.read_archives(spark, archive))
             .select(F.col("key").cast(kind).alias("page_id"), "payload_bytes", "payload_digest",
                     "record_type", F.col("refers_to").cast(kind).alias("refers_to")))
+
+
+def token_files(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Place, number and checksum of every document's token ids, read back from the files written for them."""
+    target = run_folder(spark, "token-shards")
+    token_shards.write_shards(_table(spark, folder, "documents"),
+                              tokenizer_file("byte_bpe_50k.tiktoken", tokenizers), target)
+    return token_shards.read_documents(spark, target).select(
+        F.col("document").alias("doc_id"), "start", F.col("length").alias("n_tokens"),
+        F.crc32("ids").alias("ids_crc32"))
