@@ -13,8 +13,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewise.llm import (byte_bpe, embedding_dedup, html_extract, minhash_dedup, packing,
-                           quality_rules, secret_scan, token_shards, toxicity, url_filter, warc)
+from tablewise.llm import (byte_bpe, collocations, embedding_dedup, html_extract, minhash_dedup,
+                           packing, quality_rules, secret_scan, token_shards, toxicity, url_filter, warc)
 from tablewise.session import run_folder
 
 
@@ -124,3 +124,8 @@ def token_files(spark: SparkSession, folder: str, tokenizers: str | None = None)
     return token_shards.read_documents(spark, target).select(
         F.col("document").alias("doc_id"), "start", F.col("length").alias("n_tokens"),
         F.crc32("ids").alias("ids_crc32"))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The firmest phrases of every language in all documents."""
+    return collocations.mine(_table(spark, folder, "documents"), run_folder(spark, "collocations"))
