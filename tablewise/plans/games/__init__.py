@@ -106,3 +106,7 @@ def games_host_city_medals(spark: SparkSession, folder: str) -> DataFrame:
 
 def games_athlete_multi_sport(spark: SparkSession, folder: str) -> DataFrame:
     return A.athlete_multi_sport(Tables(spark, folder).athlete_events)
+
+
+def games_event_podiums(spark: SparkSession, folder: str) -> DataFrame:
+    return A.event_podiums(Tables(spark, folder).athlete_events)

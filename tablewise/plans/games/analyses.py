@@ -10,7 +10,7 @@ entries than the rest from skewing a shuffle join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewise.functions.columns import MEDALS, is_medal, whole_number
@@ -228,3 +228,17 @@ def athlete_multi_sport(entries: DataFrame) -> DataFrame:
         F.sum("_entries").cast("bigint").alias("entries"),
         F.sum("_medals").cast("bigint").alias("medals"))
         .where(F.col("sports") > 1))
+
+
+def event_podiums(entries: DataFrame) -> DataFrame:
+    """Committees that won gold, silver and bronze per games, sport and event.
+
+    Each list is ascending and holds a committee once, however many members of its team
+    won the medal, and is empty when nobody did.  Events without a medal are absent.
+    """
+    def winners(medal: str) -> Column:
+        # collect_set leaves out the nulls of all other medals.
+        return F.sort_array(F.collect_set(F.when(F.col("medal") == medal, F.col("noc"))))
+
+    return (entries.where(is_medal("medal")).groupBy("games", "sport", "event")
+            .agg(*[winners(medal).alias(name) for medal, name in zip(MEDALS, MEDAL_NAMES)]))

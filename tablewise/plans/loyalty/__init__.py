@@ -12,6 +12,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from tablewise.plans.loyalty import analyses as A
+from tablewise.plans.loyalty import cleaning
+from tablewise.session import run_folder
 from tablewise.sources.tables import Tables
 
 
@@ -121,3 +123,15 @@ def loyalty_item_reorder_rate(spark: SparkSession, folder: str) -> DataFrame:
 def loyalty_basket_size_trend(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return A.basket_size_trend(t.purchases, t.menu, t.members)
+
+
+def loyalty_member_statement(spark: SparkSession, folder: str, bonus_item: str = "sushi",
+                             last_day_offset: int = 7) -> DataFrame:
+    t = Tables(spark, folder)
+    return A.member_statement(t.purchases, t.menu, t.members, bonus_item, last_day_offset)
+
+
+def loyalty_clean_purchases(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the cleaned purchases, the quarantine and the report; returns the clean purchases."""
+    t = Tables(spark, folder)
+    return cleaning.clean_purchases(t.purchases, t.menu, run_folder(spark, "clean-purchases"))

@@ -117,6 +117,24 @@ def points(purchases: DataFrame, menu: DataFrame, bonus_item: str = "sushi",
             .agg(F.sum(earned).cast("decimal(38,2)").alias("total_points")))
 
 
+def member_statement(purchases: DataFrame, menu: DataFrame, members: DataFrame,
+                     bonus_item: str = "sushi", last_day_offset: int = 7, rate: int = 10,
+                     multiplier: int = 2) -> DataFrame:
+    """Spend and points per member and purchase day since joining, with the running balance.
+
+    Points are earned as in ``promo_points``, without a cutoff.  Purchases are summed per
+    member and day first, so the running sum passes over days, not purchases.
+    """
+    in_window = F.col("order_date") <= F.date_add(F.col("join_date"), last_day_offset)
+    earned = reward_points("price", in_window | (F.col("product_name") == bonus_item), rate, multiplier)
+    daily = (_member_items(purchases, menu, members).where(F.col("order_date") >= F.col("join_date"))
+             .groupBy("customer_id", "order_date")
+             .agg(F.sum("price").cast("decimal(22,2)").alias("spent"),
+                  F.sum(earned).cast("decimal(38,2)").alias("points")))
+    so_far = Window.partitionBy("customer_id").orderBy("order_date").rowsBetween(Window.unboundedPreceding, 0)
+    return daily.withColumn("balance", F.sum("points").over(so_far).cast("decimal(38,2)"))
+
+
 def promo_points(purchases: DataFrame, menu: DataFrame, members: DataFrame,
                  bonus_item: str = "sushi", cutoff: dt.date | str = "2021-01-31",
                  last_day_offset: int = 7, rate: int = 10, multiplier: int = 2) -> DataFrame:

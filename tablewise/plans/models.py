@@ -7,17 +7,21 @@ closed-form least squares computed with aggregations.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablewise.functions.columns import is_medal, whole_number
 from tablewise.operators.measures import priced
-from tablewise.session import shared_dir
+from tablewise.plans.loyalty.recommendations import item_recommendations
+from tablewise.session import run_folder, shared_dir
 from tablewise.sources.tables import Tables
 
 NUMERIC_BODY = ("age", "height", "weight")
@@ -30,12 +34,12 @@ def _measure(text: str) -> Column:
 
 
 def medal_features(entries: DataFrame) -> DataFrame:
-    """Label and raw features per entry: sex, age, height, weight, sport, season.
+    """Athlete, label and raw features per entry: sex, age, height, weight, sport, season.
 
     Unknown measures become 0 with a separate "known" indicator, so the
     model can learn from the absence of a value instead of dropping rows.
     """
-    cols = [is_medal("medal").cast("double").alias("label"),
+    cols = [F.col("id"), is_medal("medal").cast("double").alias("label"),
             F.coalesce(F.col("sex"), F.lit("?")).alias("sex"),
             F.coalesce(F.col("sport"), F.lit("?")).alias("sport"),
             F.coalesce(F.col("season"), F.lit("?")).alias("season")]
@@ -50,16 +54,18 @@ def medal_classifier(entries: DataFrame, test_fraction: float = 0.2, seed: int =
                      max_iter: int = 30) -> DataFrame:
     """Fit a logistic regression for "entry wins a medal"; report held-out quality.
 
-    Returns one row per split (train, test) with rows, medal rate, area
-    under the ROC curve and accuracy at a 0.5 threshold, next to the
-    accuracy of always predicting "no medal".
+    All entries of an athlete fall on the same side, so the model is not judged on
+    athletes that it knows.  Returns one row per split (train, test) with rows, medal
+    rate, area under the ROC curve and accuracy at a 0.5 threshold, next to
+    the accuracy of always predicting "no medal".
     """
     spark = entries.sparkSession
     shared_dir(spark)
     # The fit and the evaluation make several passes; each reads this narrow,
     # checkpointed feature table instead of re-deriving it from the entries.
     data = medal_features(entries).checkpoint()
-    train, test = data.randomSplit([1 - test_fraction, test_fraction], seed)
+    tested = F.pmod(F.xxhash64(F.lit(seed), "id"), F.lit(1000)) < 1000 * test_fraction
+    train, test = data.where(~tested), data.where(tested)
     categorical = ["sex", "sport", "season"]
     stages = [StringIndexer(inputCols=categorical,
                             outputCols=[f"{c}_idx" for c in categorical],
@@ -90,6 +96,61 @@ def medal_classifier(entries: DataFrame, test_fraction: float = 0.2, seed: int =
     return spark.createDataFrame(rows, schema)
 
 
+# Width of the classes that a body measure is put into, so that any shape of its
+# influence can be learned: years, centimetres and kilograms.
+CLASS_WIDTHS = {"age": 2, "height": 4, "weight": 4}
+MEDAL_INPUTS = ("sex", "season", "sport", *CLASS_WIDTHS)
+
+
+def medal_inputs(entries: DataFrame) -> DataFrame:
+    """``id``, ``games``, ``event``, ``won`` and the inputs as text, unknown measures as ``?``."""
+    def classed(name: str) -> Column:
+        value = _measure(name)
+        return F.coalesce(F.floor(value / CLASS_WIDTHS[name]).cast("string"), F.lit("?")).alias(name)
+
+    return entries.select(
+        "id", "games", "event", F.coalesce(is_medal("medal"), F.lit(False)).alias("won"),
+        *[F.coalesce(F.col(c), F.lit("?")).alias(c) for c in ("sex", "season", "sport")],
+        *map(classed, CLASS_WIDTHS))
+
+
+def medal_predictions(entries: DataFrame, target: str, folds: int = 2, max_iter: int = 25) -> DataFrame:
+    """Every entry with its predicted medal chance, learned from other athletes only.
+
+    Athletes are dealt into ``folds`` by their id.  Each fold is predicted by a logistic
+    regression fitted on all the others, so no medal of an athlete reaches the model that
+    judges them.  An input's values are hashed to features, which needs no pass over
+    the data and no list of them.  Where the other folds hold no entry the chance is
+    0.5, and where all or none of them won it is 1 or 0.  The predictions are written to
+    the new folder ``target``, by fold, and returned as written.
+    """
+    spark = entries.sparkSession
+    shared_dir(spark)
+    hasher = FeatureHasher(inputCols=list(MEDAL_INPUTS), outputCol="features", numFeatures=1 << 14)
+    fold = F.pmod(F.xxhash64("id"), F.lit(folds)).cast("int")
+    rows = medal_inputs(entries).withColumn("fold", fold)
+    # The fits pass over this table many times; each reads one row per combination of inputs.
+    cells = (rows.groupBy("fold", "won", *MEDAL_INPUTS).agg(F.count(F.lit(1)).cast("double").alias("n"))
+             .withColumn("label", F.col("won").cast("double")).checkpoint())
+    totals = {r["fold"]: (r["n"], r["wins"]) for r in cells.groupBy("fold").agg(
+        F.sum("n").alias("n"), F.sum(F.col("n") * F.col("label")).alias("wins")).collect()}
+    parts = []
+    for own in range(folds):
+        n, wins = (sum(t[i] for f, t in totals.items() if f != own) for i in (0, 1))
+        part = rows.where(F.col("fold") == own)
+        if 0 < wins < n:
+            model = LogisticRegression(maxIter=max_iter, regParam=1e-4, weightCol="n").fit(
+                hasher.transform(cells.where(F.col("fold") != own)))
+            part = (model.transform(hasher.transform(part))
+                    .withColumn("chance", vector_to_array("probability")[1]))
+        else:
+            part = part.withColumn("chance", F.lit(wins / n if n else 0.5))
+        parts.append(part.select("id", "games", "event", "won", F.col("chance").alias("probability"), "fold"))
+    every = reduce(DataFrame.unionByName, parts)
+    every.write.partitionBy("fold").parquet(target)
+    return spark.read.schema(every.schema).parquet(target).drop("fold")
+
+
 def _month_index(date: Column) -> Column:
     return F.year(date) * 12 + F.month(date) - 1
 
@@ -98,43 +159,89 @@ def _index_to_month(index: Column) -> Column:
     return F.make_date((F.floor(index / 12)).cast("int"), (index % 12 + 1).cast("int"), F.lit(1))
 
 
-def demand_forecast(facts: DataFrame, products: DataFrame, horizon: int = 3,
-                    history_months: int | None = None) -> DataFrame:
-    """Forecast units per product for the ``horizon`` months after the data ends.
+def seasonal_factors(monthly: DataFrame) -> DataFrame:
+    """How far each calendar month's units lie above the level around it: ``month``, ``factor``.
 
-    A least-squares line through each product's monthly units from its first
-    sale on, so every product sold has a forecast; ``history_months`` limits the
-    line, and the products, to the last so many months.  Months
-    without rows count as zero.  The zeros are never materialised: the
-    sums over month indexes come from closed forms, and only observed
-    months contribute to the sums over units.  Forecasts below zero are
-    reported as zero.
+    ``monthly`` has the month index ``t`` and units ``y`` of any number of products.  The
+    level is the mean of the twelve months around a month, half of the first and the
+    thirteenth included.  Months of the year that no full window covers have no factor.
+    """
+    totals = monthly.groupBy("t").agg(F.sum("y").alias("y"))        # one row per month
+    order = Window.orderBy("t")
+    before, behind = order.rangeBetween(-6, 5), order.rangeBetween(-5, 6)
+    full = (F.count("y").over(before) == 12) & (F.count("y").over(behind) == 12)
+    level = (F.avg("y").over(before) + F.avg("y").over(behind)) / 2
+    ratios = totals.select("t", F.when(full & (level > 0), F.col("y") / level).alias("ratio"))
+    return (ratios.groupBy((F.col("t") % 12).alias("month")).agg(F.avg("ratio").alias("factor"))
+            .where(F.col("factor") > 0))
+
+
+def forecast_months(facts: DataFrame, last: Column, horizon: int,
+                    history_months: int | None = None) -> DataFrame:
+    """``product_code``, month index ``t`` and ``forecast_units`` for the months after index ``last``.
+
+    A least-squares line through each product's units, seasonal factors taken out, from its
+    first month on, and the factors put back for the months ahead.  Months without
+    rows count as zero.  The zeros are never materialised: the sums over month indexes
+    come from closed forms, and only observed months contribute to the sums over
+    units.  A forecast is at least zero and, before the factor, at most twice the
+    product's best month, so that a steep start does not run away.
     """
     monthly = (facts.groupBy("product_code", _month_index(F.col("date")).alias("t"))
                .agg(F.coalesce(F.sum("sold_quantity"), F.lit(0)).cast("double").alias("y")))
-    last = monthly.agg(F.max("t")).scalar()
+    factors = F.broadcast(seasonal_factors(monthly))        # twelve rows at most
+    factor = F.coalesce("factor", F.lit(1.0))
+    level = (monthly.withColumn("month", F.col("t") % 12).join(factors, "month", "left")
+             .select("product_code", "t", (F.col("y") / factor).alias("y")))
     first_t = monthly.groupBy("product_code").agg(F.min("t").alias("_first"))
     start = F.col("_first") if history_months is None else F.greatest(
         F.col("_first"), last - (history_months - 1))
-    windowed = (monthly.join(first_t, "product_code").withColumn("_a", start)
+    windowed = (level.join(first_t, "product_code").withColumn("_a", start)
                 .where(F.col("t") >= F.col("_a")))
     sums = windowed.groupBy("product_code", "_a").agg(
-        F.sum("y").alias("sy"), F.sum(F.col("t") * F.col("y")).alias("sty"))
+        F.sum("y").alias("sy"), F.sum(F.col("t") * F.col("y")).alias("sty"), F.max("y").alias("best"))
     a, b = F.col("_a").cast("double"), last.cast("double")
     n = b - a + 1
     st = (a + b) * n / 2
     stt = (b * (b + 1) * (2 * b + 1) - (a - 1) * a * (2 * a - 1)) / 6
     denom = n * stt - st * st
     slope = F.when(denom > 0, (n * F.col("sty") - st * F.col("sy")) / denom).otherwise(0.0)
-    fitted = sums.select("product_code", slope.alias("slope"),
-                         ((F.col("sy") - slope * st) / n).alias("intercept"))
     steps = F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("step")
-    ahead = fitted.select("*", steps).withColumn("t", last + F.col("step"))
+    ahead = (sums.select("product_code", slope.alias("slope"), "best",
+                         ((F.col("sy") - slope * st) / n).alias("intercept"), (last + 0).alias("_last"))
+             .select("*", steps).withColumn("t", F.col("_last") + F.col("step")))
+    line = F.least(F.col("intercept") + F.col("slope") * F.col("t"), 2 * F.col("best"))
+    return (ahead.withColumn("month", F.col("t") % 12).join(factors, "month", "left")
+            .select("product_code", "t", F.greatest(line * factor, F.lit(0.0)).alias("forecast_units")))
+
+
+def demand_forecast(facts: DataFrame, products: DataFrame, horizon: int = 3,
+                    history_months: int | None = None) -> DataFrame:
+    """Forecast units per product for the ``horizon`` months after the data ends.
+
+    Every product sold has a forecast; ``history_months`` limits the model, and the
+    products, to the last so many months.  ``forecast_backtest`` judges the model.
+    """
+    last = facts.agg(F.max(_month_index(F.col("date")))).scalar()
     names = products.select("product_code", "product")
-    return (ahead.join(names, "product_code", "left")
-            .select("product_code", "product", _index_to_month(F.col("t")).alias("month"),
-                    F.greatest(F.col("intercept") + F.col("slope") * F.col("t"), F.lit(0.0))
-                    .alias("forecast_units")))
+    return (forecast_months(facts, last, horizon, history_months).join(names, "product_code", "left")
+            .select("product_code", "product", _index_to_month(F.col("t")).alias("month"), "forecast_units"))
+
+
+def forecast_backtest(facts: DataFrame, first_month: str = "2022-09-01", months: int = 12) -> DataFrame:
+    """Forecasts for ``months`` from ``first_month`` on beside the units really sold.
+
+    The model sees facts dated before ``first_month`` only.  Every product that has one is
+    judged in every month, with 0 units where it sold nothing; returns subtract.
+    """
+    start = F.lit(first_month).cast("date")
+    ahead = forecast_months(facts.where(F.col("date") < start), _month_index(start) - 1, months)
+    sold = (facts.where((F.col("date") >= start) & (F.col("date") < F.add_months(start, months)))
+            .groupBy("product_code", F.trunc("date", "month").alias("date"))
+            .agg(F.sum("sold_quantity").alias("actual_units")))
+    return (ahead.withColumn("date", _index_to_month(F.col("t"))).join(sold, ["product_code", "date"], "left")
+            .select("product_code", "date", F.coalesce("actual_units", F.lit(0)).cast("bigint").alias("actual_units"),
+                    "forecast_units"))
 
 
 def customer_features(facts: DataFrame, prices: DataFrame, deductions: DataFrame) -> DataFrame:
@@ -192,3 +299,17 @@ def sales_customer_segments(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return customer_segments(t.fact_sales_monthly, t.fact_gross_price,
                              t.fact_pre_invoice_deductions)
+
+
+def loyalty_item_recommendations(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
+    t = Tables(spark, folder)
+    return item_recommendations(t.purchases, t.menu, k)
+
+
+def games_medal_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every entry's predicted medal chance; returns the predictions as written."""
+    return medal_predictions(Tables(spark, folder).athlete_events, run_folder(spark, "medal-predictions"))
+
+
+def sales_forecast_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    return forecast_backtest(Tables(spark, folder).fact_sales_monthly)

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tablewise.plans.sales import analyses as A
+from tablewise.plans.sales import marts
+from tablewise.session import run_folder
 from tablewise.sources.tables import Tables
 
 
@@ -153,3 +155,16 @@ def sales_returns_by_product(spark: SparkSession, folder: str) -> DataFrame:
 def sales_price_change_impact(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return A.price_change_impact(t.fact_sales_monthly, t.fact_gross_price)
+
+
+def sales_valued_facts(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the valued and the unpriced facts; returns the valued ones as written."""
+    t = Tables(spark, folder)
+    return marts.write_valued_facts(
+        t.fact_sales_monthly, t.fact_gross_price, t.dim_customer, t.dim_product,
+        t.fact_pre_invoice_deductions, t.fact_manufacturing_cost, run_folder(spark, "valued-facts"))
+
+
+def sales_chain_names(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the agreed chain name of every customer code; returns the mapping as written."""
+    return marts.write_chain_names(Tables(spark, folder).dim_customer, run_folder(spark, "chain-names"))

@@ -255,9 +255,13 @@ def market_share(facts: DataFrame, customers: DataFrame, prices: DataFrame,
 
 def channel_mix_by_market(facts: DataFrame, customers: DataFrame, prices: DataFrame,
                           fiscal_year: int = 2021) -> DataFrame:
-    """Gross sales per market and channel in one year, with each channel's percent of its market."""
+    """Gross sales per market and channel in one year, with each channel's percent of its market.
+
+    A channel whose quantities are all unknown sold nothing, so its gross sales are 0.
+    """
     per_channel = (valued_by_customer(facts, customers, prices, fiscal_year)
-                   .groupBy("market", "channel").agg(exact_sum("value").alias("gross_sales")))
+                   .groupBy("market", "channel")
+                   .agg(F.coalesce(exact_sum("value"), F.lit(0).cast("decimal(38,4)")).alias("gross_sales")))
     return share_of_total(per_channel, "gross_sales", within=["market"])
 
 

@@ -1,6 +1,6 @@
 -- 2021 gross sales per market and channel, with each channel's percent of its market.
 WITH g AS (
-    SELECT c.market, c.channel, CAST(sum(p.gross_price * f.sold_quantity) AS DECIMAL(38,4)) AS gross_sales
+    SELECT c.market, c.channel, CAST(coalesce(sum(p.gross_price * f.sold_quantity), 0) AS DECIMAL(38,4)) AS gross_sales
     FROM fact_sales_monthly f
     JOIN dim_customer c USING (customer_code)
     JOIN fact_gross_price p ON p.product_code = f.product_code AND p.fiscal_year = f.fiscal_year

@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from tablewise.functions.columns import fiscal_year_of
 from tablewise.sources.schemas import ATHLETE_EVENTS, LOYALTY_TABLES, NOC_REGIONS
-from tablewise.sources.tables import read_table, table_path
+from tablewise.sources.tables import read_table, replace_table, table_path
 
 # Medal texts accepted in the games export; 'NA' marks an entry without medal.
 MEDAL_TEXTS = ("Gold", "Silver", "Bronze", "NA")
@@ -65,16 +65,6 @@ def athlete_event_checks() -> dict[str, Column]:
     }
 
 
-def _replace(rows: DataFrame, path: str, *partitions: str) -> None:
-    """Write ``rows`` as the whole new content of the table at ``path``.
-
-    The overwrite is static whatever the session says: a partition that the new
-    load lacks must not survive from an earlier one.
-    """
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-     .partitionBy(*partitions).parquet(path))
-
-
 def _split_write(checked: DataFrame, schema: StructType, target: str) -> DataFrame:
     """Write valid and invalid rows in one pass, partitioned by status; return (status, rows).
 
@@ -84,10 +74,10 @@ def _split_write(checked: DataFrame, schema: StructType, target: str) -> DataFra
     split = checked.select(*schema.fieldNames(),
                            F.when(F.size("reasons") > 0, F.concat_ws(",", "reasons")).alias("reason"),
                            status.alias("status"))
-    _replace(split, target, "status")
+    replace_table(split, target, "status")
     counts = _loaded(checked.sparkSession, target, schema).groupBy("status").agg(
         F.count(F.lit(1)).alias("rows"))
-    _replace(counts.coalesce(1), f"{target}/_quality")
+    replace_table(counts.coalesce(1), f"{target}/_quality")
     return checked.sparkSession.read.schema(counts.schema).parquet(f"{target}/_quality")
 
 
@@ -161,7 +151,7 @@ def load_sales_facts(spark: SparkSession, folder: str, target: str) -> DataFrame
                                read_table(spark, folder, "dim_product"),
                                read_table(spark, folder, "dim_customer"))
     facts_path = table_path(target, "fact_sales_monthly")
-    _replace(flagged, facts_path, "fiscal_year")
+    replace_table(flagged, facts_path, "fiscal_year")
     facts = spark.read.schema(flagged.schema).parquet(facts_path)
     (facts.where(~F.col("fiscal_year_ok")).groupBy("fiscal_year")
      .agg(F.count(F.lit(1)).alias("rows"))
@@ -195,7 +185,7 @@ def load_tables(spark: SparkSession, folder: str, target: str, names,
     counts = []
     for name in names:
         rows = read_table(spark, folder, name)
-        _replace(rows, table_path(target, name), *([parts[name]] if name in parts else []))
+        replace_table(rows, table_path(target, name), *([parts[name]] if name in parts else []))
         counts.append(spark.read.schema(rows.schema).parquet(table_path(target, name))
                       .agg(F.count(F.lit(1)).alias("row_count"))
                       .select(F.lit(name).alias("table_name"), "row_count"))

@@ -27,6 +27,16 @@ def read_table(spark: SparkSession, folder: str, name: str,
     return spark.read.schema(declared).parquet(table_path(folder, name))
 
 
+def replace_table(rows: DataFrame, path: str, *partitions: str) -> None:
+    """Write ``rows`` as the whole new content of the table at ``path``.
+
+    The overwrite is static whatever the session says: a partition that the new
+    load lacks must not survive from an earlier one.
+    """
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy(*partitions).parquet(path))
+
+
 def feed_pattern(path: str) -> str:
     """A path that a file stream source accepts for ``path``.
 

@@ -51,6 +51,8 @@ def _norm(value):
         if value.tzinfo is not None:
             value = value.astimezone(dt.timezone.utc).replace(tzinfo=None)
         return value
+    if isinstance(value, list):
+        return tuple(map(_norm, value))
     return value
 
 
