@@ -8,8 +8,9 @@ grouped and counted, and the occurrences of the frequent ones are kept by a semi
 the next relation.
 
 Relations are stored in blocks, each with the occurrences of some megabytes of text.
-A block numbers its phrases, so only its distinct phrases are shuffled to be counted,
-and what comes back to a block is the list of those that are frequent.
+A block numbers its phrases, so only its distinct phrases are shuffled to be counted.
+As long as the frequent phrases of one length are few enough, they are sent to every
+task for the semi-join; beyond that number they are shuffled to the blocks that hold them.
 """
 
 from __future__ import annotations
@@ -19,11 +20,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-BYTES_PER_BLOCK = 32 << 20
+BYTES_PER_BLOCK = 16 << 20
+MOST_SENT = 1_000_000       # frequent phrases that are sent to every task
 RELATION = "block bigint, steps binary, codes binary, ids array<bigint>"
 PIECE_ENDS, WORD_ENDS = b".,;:!?\n\v\f\r", b" \t"
 
@@ -43,7 +46,7 @@ def split_words(texts: list[str]) -> tuple[pa.Array, np.ndarray]:
     offsets = np.append(0, np.cumsum(stops - starts)).astype(np.int64)
     words = pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(offsets),
                                              pa.py_buffer(_LOWER[raw[inside[1:-1]]]))
-    return words, np.arange(len(starts)) + np.cumsum(ends == 2)[starts]
+    return words, np.arange(len(starts)) + np.searchsorted(np.flatnonzero(ends == 2), starts)
 
 
 def pairs(places: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -76,23 +79,25 @@ def _word_relation(docs: DataFrame) -> DataFrame:
 
         def blocks() -> Iterator[pa.RecordBatch]:
             nonlocal number
-            for lang, texts in waiting.items():
+            while waiting:
+                lang, texts = waiting.popitem()
                 words, places = split_words(texts)
                 coded = words.dictionary_encode()
+                names = pa.ListArray.from_arrays(pa.array([0, len(coded.dictionary)], pa.int32()),
+                                                 coded.dictionary.cast(pa.string()))
                 steps, codes = _stored(places, coded.indices.to_numpy())
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([base + number]), pa.array([steps]), pa.array([codes]), pa.array([lang]),
-                     pa.array([coded.dictionary.to_pylist()], pa.list_(pa.string())), pa.array([len(words)])],
+                     names, pa.array([len(words)])],
                     ["block", "steps", "codes", "lang", "words", "n"])
                 number += 1
 
         for batch in batches:
-            for lang, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                waiting[lang].append(text)
-                held += len(text)
+            for lang, text in zip(*batch.columns):
+                waiting[lang.as_py()].append(text.as_py())
+                held += len(text.as_buffer())
                 if held > BYTES_PER_BLOCK:
                     yield from blocks()
-                    waiting.clear()
                     held = 0
         yield from blocks()
 
@@ -132,7 +137,17 @@ def _pair_groups(relation: DataFrame) -> DataFrame:
     return relation.mapInArrow(count, "block bigint, code int, left bigint, right bigint, n bigint")
 
 
-def _semi_join(relation: DataFrame, matches: DataFrame, extend: bool) -> DataFrame:
+def _kept(steps: pa.Scalar, codes: pa.Scalar, extend: bool, of_code: np.ndarray) -> tuple[list[bytes], np.ndarray]:
+    """Occurrences whose code has an id in ``of_code`` (else -1), coded anew, and the codes' ids."""
+    places, numbers = _loaded(steps, codes)
+    if extend:
+        places, numbers, _, _ = pairs(places, numbers)
+    frequent = of_code >= 0
+    anew = np.where(frequent, np.cumsum(frequent) - 1, -1)[numbers]
+    return _stored(places[anew >= 0], anew[anew >= 0]), of_code[frequent]
+
+
+def _joined_by_shuffle(relation: DataFrame, matches: DataFrame, extend: bool) -> DataFrame:
     """The relation of the frequent phrases: (block, code, id) in ``matches``.
 
     With ``extend`` the codes are those of the relation's pairs, else its own.
@@ -140,14 +155,12 @@ def _semi_join(relation: DataFrame, matches: DataFrame, extend: bool) -> DataFra
     def keep(old: pa.Table, frequent: pa.Table) -> pa.Table:
         rows = []
         if len(frequent):
-            places, codes = _loaded(old["steps"][0], old["codes"][0])
-            if extend:
-                places, codes, _, _ = pairs(places, codes)
-            kept = np.full(codes.max(initial=0) + 1, -1, np.int32)
-            kept[frequent["code"].to_numpy()] = np.arange(len(frequent))
-            codes = kept[codes]
-            rows.append([old["block"][0].as_py(), *_stored(places[codes >= 0], codes[codes >= 0]),
-                         frequent["id"].to_numpy()])
+            steps, codes = old["steps"][0], old["codes"][0]
+            size = len(pairs(*_loaded(steps, codes))[2]) if extend else int(_loaded(steps, codes)[1].max()) + 1
+            of_code = np.full(size, -1, np.int64)
+            of_code[frequent["code"].to_numpy()] = frequent["id"].to_numpy()
+            stored, ids = _kept(steps, codes, extend, of_code)
+            rows.append([old["block"][0].as_py(), *stored, ids])
         return pa.table([pa.array([row[i] for row in rows], kind) for i, kind in enumerate(
             (pa.int64(), pa.binary(), pa.binary(), pa.list_(pa.int64())))], ["block", "steps", "codes", "ids"])
 
@@ -155,6 +168,64 @@ def _semi_join(relation: DataFrame, matches: DataFrame, extend: bool) -> DataFra
             .cogroup(matches.select("block", "code", "id").groupBy("block")).applyInArrow(keep, RELATION))
 
 
+class PairIds:
+    """Ids of frequent phrases by the ids of the two phrases that they overlap from."""
+
+    def __init__(self, left: np.ndarray, right: np.ndarray, ids: np.ndarray):
+        self._parts = np.unique(np.append(left, right))
+        keys = self._keys(left, right)
+        order = np.argsort(keys)
+        self._sorted, self._ids = keys[order], ids[order]
+
+    def _keys(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        return np.searchsorted(self._parts, left) * (len(self._parts) + 1) + np.searchsorted(self._parts, right)
+
+    def of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The ids, -1 for pairs that are not frequent."""
+        if not len(self._ids):
+            return np.full(len(left), -1)
+        keys = self._keys(left, right)
+        at = np.minimum(np.searchsorted(self._sorted, keys), len(self._ids) - 1)
+        known = (self._sorted[at] == keys) & np.isin(left, self._parts) & np.isin(right, self._parts)
+        return np.where(known, self._ids[at], -1)
+
+
+def _joined_in_tasks(relation: DataFrame, frequent: DataFrame, extend: bool) -> DataFrame:
+    """The same relation, with all frequent phrases sent to every task."""
+    table = frequent.select(*(["left", "right"] if extend else ["lang", "word"]), "id").toArrow().combine_chunks()
+    sent = relation.sparkSession.sparkContext.broadcast(table)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids = sent.value["id"].to_numpy()
+        if extend:
+            known = PairIds(sent.value["left"].to_numpy(), sent.value["right"].to_numpy(), ids)
+        for batch in batches:
+            for block, steps, codes, *names in zip(*batch.columns):
+                if extend:
+                    old = names[0].values.to_numpy()
+                    _, _, left, right = pairs(*_loaded(steps, codes))
+                    of_code = known.of(old[left], old[right])
+                else:
+                    own = pc.equal(sent.value["lang"], names[0])
+                    at = pc.index_in(names[1].values, sent.value["word"].filter(own))
+                    of_code = pc.fill_null(pa.array(ids).filter(own.combine_chunks()).take(at), -1).to_numpy()
+                stored, found = _kept(steps, codes, extend, of_code)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([block.as_py()]), *(pa.array([part]) for part in stored),
+                     pa.array([found], pa.list_(pa.int64()))], ["block", "steps", "codes", "ids"])
+
+    names = ["ids"] if extend else ["lang", "words"]
+    return relation.select("block", "steps", "codes", *names).mapInArrow(keep, RELATION)
+
+
+def _semi_join(relation: DataFrame, groups: DataFrame, frequent: DataFrame, extend: bool) -> DataFrame:
+    """The occurrences of frequent phrases, by the way that their number allows."""
+    if frequent.count() <= MOST_SENT:
+        return _joined_in_tasks(relation, frequent, extend)
+    keys = ["left", "right"] if extend else ["lang", "word"]
+    return _joined_by_shuffle(relation, groups.join(frequent.select(*keys, "id"), keys), extend)
+
+
 def _exact(count: Column) -> Column:
     return count.cast("decimal(19,0)")
 
@@ -199,9 +270,8 @@ def mine(docs: DataFrame, folder: str, least: int = 30, longest: int = 4, covere
     levels = [written(groups.groupBy("lang", "word").agg(F.sum("n").alias("a")).where(F.col("a") >= least)
                       .select(F.monotonically_increasing_id().alias("id"), "lang", "word", F.col("word").alias("phrase"),
                               "a", F.array("a").alias("heads"), F.array("a").alias("tails")), "frequent-1")]
-    matches = groups.join(levels[0], ["lang", "word"])
     for size in range(2, longest + 1):
-        relation = written(_semi_join(relation, matches, extend=size > 2), f"relation-{size - 1}")
+        relation = written(_semi_join(relation, groups, levels[-1], extend=size > 2), f"relation-{size - 1}")
         groups = _pair_groups(relation)
         counted = groups.groupBy("left", "right").agg(F.sum("n").alias("a")).where(F.col("a") >= least)
         first = levels[-1].select(F.col("id").alias("left"), "lang", "phrase", "heads")
@@ -212,7 +282,6 @@ def mine(docs: DataFrame, folder: str, least: int = 30, longest: int = 4, covere
                     F.concat_ws(" ", "phrase", "word").alias("phrase"), "a",
                     F.array_append("heads", F.col("a")).alias("heads"),
                     F.array_prepend("tails", F.col("a")).alias("tails")), f"frequent-{size}"))
-        matches = groups.join(levels[-1].select("left", "right", "id"), ["left", "right"])
 
     found = []
     for level, longer in zip(levels[1:], [*levels[2:], None]):

@@ -51,9 +51,10 @@ def texts(seed):
     return rows + [("en", None), ("en", ""), ("fr", "one"), ("en", " .\n. "), ("en", "ha " * 500), rows[0]]
 
 
-@pytest.mark.parametrize("seed,block", [(1, 1), (2, 4000), (3, 1 << 20)])
-def test_phrases_equal_a_plain_count(spark, scratch_dir, monkeypatch, seed, block):
+@pytest.mark.parametrize("seed,block,sent", [(1, 1, 0), (1, 1, 10**6), (2, 4000, 0), (2, 4000, 10**6), (3, 1 << 20, 20)])
+def test_phrases_equal_a_plain_count(spark, scratch_dir, monkeypatch, seed, block, sent):
     monkeypatch.setattr(collocations, "BYTES_PER_BLOCK", block)
+    monkeypatch.setattr(collocations, "MOST_SENT", sent)
     rows = texts(seed)
     docs = spark.createDataFrame(rows, "lang string, text string").repartition(3)
     got = {tuple(row) for row in collocations.mine(docs, scratch_dir + "/p", least=12, most=40).collect()}
