@@ -17,11 +17,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Comments, elements whose content is no markup, and single tags.
+# Comments, elements whose content is no markup, and single tags.  A quote opens a value only
+# behind "=", and closes it only where the tag may go on; so a stray or missing quote costs no text.
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(script|style|title|textarea|noscript|template|iframe|svg)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][a-z0-9]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)>|<[!?][^>]*>", re.I | re.S)
+    r"|<(/?)([a-z][a-z0-9]*+)((?:=\s*+(?:\"[^\"]*+\"|'[^']*+')(?=[\s/>])|[^>])*+)>|<[!?][^>]*>", re.I | re.S)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _CLASS = re.compile(r"""\bclass\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _WORD = re.compile(r"[a-z]+")
@@ -44,6 +45,11 @@ PLACES = frozenset("area bar block body bottom box buttons container content inn
 CLOSES_P = frozenset("address article aside blockquote div dl fieldset footer form h1 h2 h3 h4 h5 "
                      "h6 header hr main nav ol p pre section table ul".split())
 
+# Elements that end with the next one of their kind, and what bounds the search for them.
+_CELLS = frozenset(("td", "th"))
+ENDED_BY = {"td": _CELLS, "th": _CELLS, "tr": _CELLS | {"tr"}, "li": frozenset(("li",))}
+LISTS = frozenset("table ul ol menu".split())
+
 
 def names_aside(attributes: str) -> bool:
     """Whether a whole class, id or role names an aside, such as ``comments`` or ``site-footer``."""
@@ -109,6 +115,14 @@ def _all_parts(html: str) -> Iterator[tuple[tuple[str, ...], str, tuple[int, ...
                         break
                     if stack[depth][0] not in INLINE:
                         break
+            if name in ENDED_BY:
+                last = len(stack)
+                for depth in range(len(stack) - 1, 0, -1):
+                    if stack[depth][0] in LISTS:
+                        break
+                    if stack[depth][0] in ENDED_BY[name]:
+                        last = depth
+                del stack[last:]
             _, around, aside, doubtful = stack[-1]
             attributes = tag[4]
             aside = aside or name in ASIDE_TAGS

@@ -71,6 +71,9 @@ def pack(items: DataFrame, folder: str, capacity: int = 1024, slack: int = 8,
     done = [start.where(F.col("length") >= capacity - slack)]
     waiting = start.where(F.col("length") < capacity - slack)
     names = start.columns
+    flag = "full"
+    while flag in names:
+        flag += "_"
     bins = waiting.count()
 
     def packed(number: int):
@@ -87,7 +90,7 @@ def pack(items: DataFrame, folder: str, capacity: int = 1024, slack: int = 8,
                                  ("offset", table["offset"].to_numpy() + shift[at])):
                 table = table.set_column(table.column_names.index(name), name, pa.array(values))
             filled = np.bincount(new, weights=sizes)
-            table = table.append_column("full", pa.array(filled[new[at]] >= capacity - slack))
+            table = table.append_column(flag, pa.array(filled[new[at]] >= capacity - slack))
             yield from table.to_batches()
         return run
 
@@ -97,10 +100,10 @@ def pack(items: DataFrame, folder: str, capacity: int = 1024, slack: int = 8,
         tasks = -(-bins // bins_per_task)
         path = f"{folder}/round-{number}"
         (waiting.repartition(tasks, F.xxhash64(F.lit(number), "sequence_id"))
-         .mapInArrow(packed(number), _with_flag(waiting)).write.parquet(path))
+         .mapInArrow(packed(number), _with_flag(waiting, flag)).write.parquet(path))
         result = spark.read.parquet(path)
-        done.append(result.where("full").select(names))
-        waiting = result.where("not full").select(names)
+        done.append(result.where(F.col(flag)).select(names))
+        waiting = result.where(~F.col(flag)).select(names)
         before, bins = bins, waiting.agg(F.count_distinct("sequence_id")).first()[0]
         if tasks == 1 or bins > 0.95 * before:
             break
@@ -110,8 +113,8 @@ def pack(items: DataFrame, folder: str, capacity: int = 1024, slack: int = 8,
     return out
 
 
-def _with_flag(df: DataFrame) -> str:
-    return ", ".join(f"`{name}` {kind}" for name, kind in df.dtypes) + ", full boolean"
+def _with_flag(df: DataFrame, flag: str) -> str:
+    return ", ".join(f"`{name}` {kind}" for name, kind in df.dtypes) + f", {flag} boolean"
 
 
 @lru_cache(maxsize=2)

@@ -15,6 +15,8 @@ from tablewise.llm.columns import WHITE_SPACE, bind, words
 from tablewise.session import run_folder
 
 WINDOW = 8
+# Rarer n-grams are hashed to so many values for each n-gram of the corpus, so hardly any two meet by chance.
+SPREAD = 4096
 # Up to so many trusted ids, and so many of the most frequent n-grams, are sent to every task.
 MOST_SENT = 2_000_000
 MOST_COMMON = 200_000
@@ -112,8 +114,11 @@ def scores(texts: DataFrame, trusted: DataFrame, folder: str, prior: float = 10.
 
     common = F.broadcast(counted.where("common is not null")
                          .select(F.col("common").alias("gram"), weight(F.col("corpus"), F.col("good"))))
+    # The shuffle's rows compress best if all that a text's n-grams share stands together.
+    width = max(total["corpus"] or 0, 1 << 20) * SPREAD
     same = Window.partitionBy("gram")
     others = (grams.join(common, "gram", "left_anti")
+              .select(F.pmod("gram", F.lit(width)).alias("gram"), "good", "key")
               .select("key", weight(F.count("*").over(same), F.count("good").over(same))))
     return (summed(grams.drop("good").join(common, "gram")).union(summed(others)).groupBy("key")
             .agg((F.sum("weight") / F.sum("n") / 1e6).alias("score")))

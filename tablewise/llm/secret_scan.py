@@ -52,6 +52,7 @@ RULES = (
     Rule("web_token", r"eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}"),
     Rule("code_host", r"gh[pousr]_[A-Za-z0-9]{36,}"),
 )
+GROUP = 256     # matches whose places are computed together
 SPANS = "array<struct<start:int,end:int,rule:int>>"
 LEDGER = "blob string, versions array<string>, found array<struct<version:string,start:int,end:int>>"
 
@@ -66,17 +67,29 @@ def spans(text: Column, rule: Rule) -> Column:
         F.transform(F.regexp_extract_all(text, pattern, F.lit(rule.group)),
                     lambda m: F.length(m)).alias("part"))
     kind = "array<struct<start:int,end:int,part:int>>"
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(kind).alias("out"))
-    placed = F.aggregate(
-        F.filter(matches, lambda m: m["all"].isNotNull()), start,
-        lambda s, m: F.struct(
+
+    def placed(some: Column, at: Column) -> Column:
+        """Where the text behind ``some`` matches begins, and their places."""
+        start = F.struct(at.alias("at"), F.array().cast(kind).alias("out"))
+        return F.aggregate(some, start, lambda s, m: F.struct(
             (s["at"] + m["gap"] + m["all"]).alias("at"),
             F.concat(s["out"], F.array(F.struct((s["at"] + m["gap"]).alias("start"),
                                                 (s["at"] + m["gap"] + m["all"]).alias("end"),
-                                                m["part"].alias("part")))).alias("out")),
-        lambda s: s["out"])
+                                                m["part"].alias("part")))).alias("out")))
+
+    def in_groups(all_: Column) -> Column:
+        """The places of all matches, group by group, so that no long array is copied for each."""
+        groups = F.transform(F.sequence(F.lit(1), F.greatest(F.size(all_), F.lit(1)), F.lit(GROUP)),
+                             lambda first: F.slice(all_, first, GROUP))
+        start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{kind}>").alias("out"))
+        return F.flatten(F.aggregate(groups, start, lambda s, group: bind(
+            placed(group, s["at"]), lambda new: F.struct(
+                new["at"].alias("at"), F.concat(s["out"], F.array(new["out"])).alias("out"))),
+            lambda s: s["out"]))
+
+    found = bind(F.filter(matches, lambda m: m["all"].isNotNull()), in_groups)
     return F.when(text.rlike(rule.pattern),
-                  F.filter(placed, lambda s: s["part"] >= rule.least)).otherwise(F.array().cast(kind))
+                  F.filter(found, lambda s: s["part"] >= rule.least)).otherwise(F.array().cast(kind))
 
 
 def _ledger(spark: SparkSession, path: str) -> DataFrame:

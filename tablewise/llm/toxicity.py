@@ -31,7 +31,8 @@ FEATURES = ("hits", "density", "distinct", "near_you", "near_share", "disguised"
 NEAR = 60   # characters between an insult and a pronoun that still count as close
 
 # Letters joined by signs or digits, or single letters set apart by spaces.
-_DISGUISED = re.compile(r"[^\W\d_]+(?:[*@$!013457]+[^\W\d_]+)+|(?<!\S)(?:[^\W\d_][ .-]){3,}[^\W\d_](?!\S)")
+# Neither is tried again from within a run of letters, however long that is.
+_DISGUISED = re.compile(r"(?<![^\W\d_])[^\W\d_]++(?:[*@$!013457]++[^\W\d_]++)++|(?<!\S)(?:[^\W\d_][ .-]){3,}[^\W\d_](?!\S)")
 _LOOKALIKE = str.maketrans("@$!013457", "asioleast")
 
 
@@ -137,12 +138,12 @@ def score(docs: DataFrame, labels: DataFrame, folder: str, id_col: str = "doc_id
         .where(F.col("label").isin(0.0, 1.0)).dropDuplicates([id_col])
         .orderBy(F.xxhash64(id_col), id_col).limit(most_labels)
         .withColumn("calibrates", F.pmod(F.xxhash64(F.lit("calibration"), id_col), F.lit(5)) == 0))
-    learned = typical_beginnings(docs.join(chosen.where("not calibrates"), id_col)
-                                 .select(F.col(text_col).alias("text"), "label"))
+    learned = typical_beginnings(docs.select(id_col, F.col(text_col).alias("text"))
+                                 .join(chosen.where("not calibrates"), id_col))
     features(docs, sorted({*INSULTS, *learned}), id_col, text_col).write.parquet(f"{folder}/features")
     table = spark.read.parquet(f"{folder}/features")
     vectors = table.withColumn("features", array_to_vector("features"))
-    vectors.join(chosen, id_col).coalesce(2).write.parquet(f"{folder}/training")
+    vectors.join(chosen, id_col).repartition(2).write.parquet(f"{folder}/training")
     training = spark.read.parquet(f"{folder}/training").cache()
     kinds = {(row["calibrates"], row["label"]) for row in
              training.select("calibrates", "label").distinct().collect()}
