@@ -25,8 +25,11 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    judged = quality_rules.judge(docs, trusted_documents(spark, folder))
-    return judged.where("quality.kept").select(docs.columns)
+    judged = quality_rules.judge(docs.select("doc_id", "text"), trusted_documents(spark, folder))
+    # Written first, so that Spark knows how few they are and leaves the texts in place.
+    target = run_folder(spark, "low-quality")
+    judged.where("not quality.kept").select("doc_id").write.parquet(target)
+    return docs.join(spark.read.parquet(target), "doc_id", "left_anti").select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
