@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 FOCUS = 4                   # coordinates of an anchor that are looked up
 VECTORS_PER_BUCKET = 4096
 BUCKETS_PER_TASK = 16
-ANCHORS_PER_BLOCK = 256
+ANCHORS_PER_BLOCK = 128
+MOST_TASKS = 20_000
 LIMIT = 1 << 56             # larger scores count as this, so a hundred times a score fits 64 bits
 
 
@@ -120,8 +121,10 @@ def _search(anchors: DataFrame, buckets: DataFrame, size: int, scale: float, sam
     The anchors meet all vectors in blocks: a task holds one block and one bucket, and
     goes through its buckets from long to short vectors.
     """
-    blocks = (anchors.groupBy(F.floor(F.col("number") / ANCHORS_PER_BLOCK).alias("block"))
-              .agg(F.collect_list(F.struct("number", "id", "label", "vector", "windows")).alias("anchors")))
+    count = anchors.count() // ANCHORS_PER_BLOCK + 1
+    blocks = (anchors.groupBy(F.pmod(F.xxhash64("number"), F.lit(count)).alias("block"))
+              .agg(F.collect_list(F.struct("number", "id", "label", "vector", "windows")).alias("anchors"))
+              .repartition(min(count, MOST_TASKS)))
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, best, numbers = None, [], []
