@@ -25,7 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-BYTES_PER_BLOCK = 16 << 20
+BYTES_PER_BLOCK = 8 << 20
 MOST_SENT = 1_000_000       # frequent phrases that are sent to every task
 RELATION = "block bigint, steps binary, codes binary, ids array<bigint>"
 PIECE_ENDS, WORD_ENDS = b".,;:!?\n\v\f\r", b" \t"
