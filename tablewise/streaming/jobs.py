@@ -158,29 +158,38 @@ def dedupe_submissions(spark: SparkSession, source: str, target: str,
     """Write each distinct till submission once, dropping re-submissions.
 
     A submission is all four columns, ``recorded_at`` included, so its copies
-    share an arrival day.  Each micro-batch is compared with what earlier ones
-    wrote for its own days, however long ago; no submission is ever too late.
+    share an arrival month.  Each micro-batch is compared with what earlier ones
+    wrote for its own months, however long ago; no submission is ever too late.
     A retried batch replaces its own folder, ``batch=<id>``.
     """
     def write_batch(rows: DataFrame, batch: int) -> None:
         session = rows.sparkSession
-        new = rows.distinct().withColumn("arrival_day", F.to_date("recorded_at"))
+        new = rows.distinct().withColumn("arrival_month", _utc_month("recorded_at"))
         if batch:
-            days = new.select("arrival_day").distinct()
+            months = rows.select(_utc_month("recorded_at").alias("arrival_month")).distinct()
             old = (_submissions(session, target).where(F.col("batch") < batch)
-                   .join(days, "arrival_day", "left_semi").alias("old"))
+                   .join(months, "arrival_month", "left_semi").alias("old"))
             same = [F.col(f"new.{c}").eqNullSafe(F.col(f"old.{c}")) for c in PURCHASE_COLUMNS]
             new = new.alias("new").join(old, same, "left_anti")
-        (new.write.mode("overwrite").option("partitionOverwriteMode", "static")
-         .partitionBy("arrival_day").parquet(f"{target}/batch={batch}"))
+        # In ranges, tasks share few months, so there are about as many files as tasks
+        # and months together; a large month still spreads over several tasks.
+        (new.repartitionByRange("arrival_month", "recorded_at", "customer_id")
+         .write.mode("overwrite").option("partitionOverwriteMode", "static")
+         .partitionBy("arrival_month").parquet(f"{target}/batch={batch}"))
 
     return (read_feed(spark, source, PURCHASES).writeStream
             .option("checkpointLocation", checkpoint).trigger(availableNow=True)
             .foreachBatch(write_batch).start())
 
 
+def _utc_month(time: str) -> Column:
+    """Year and month in UTC, whatever the session's time zone; ``unknown`` for nulls."""
+    day = F.date_from_unix_date(F.floor(F.unix_micros(time) / 86_400_000_000).cast("int"))
+    return F.coalesce(F.date_format(day, "yyyy-MM"), F.lit("unknown"))
+
+
 def _submissions(spark: SparkSession, target: str) -> DataFrame:
-    schema = StructType([*PURCHASES.fields]).add("batch", "long").add("arrival_day", "date")
+    schema = StructType([*PURCHASES.fields]).add("batch", "long").add("arrival_month", "string")
     return spark.read.schema(schema).parquet(target)
 
 

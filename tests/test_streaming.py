@@ -116,6 +116,24 @@ def test_dedupe_drops_resubmissions_landing_in_later_files(spark, purchases, scr
     assert same(got, purchases.distinct())
 
 
+def test_dedupe_knows_submissions_after_a_restart_in_another_time_zone(spark, scratch_dir):
+    rows = spark.createDataFrame(
+        [("A", 1, 1_700_000_000), ("A", 1, 1_701_388_900), ("B", 2, 1_701_388_700), ("C", 3, None)],
+        "customer_id string, product_id bigint, seconds bigint").select(
+        "customer_id", F.lit("2023-11-30").cast("date").alias("order_date"), "product_id",
+        F.timestamp_seconds("seconds").alias("recorded_at"))
+    feed, target = os.path.join(scratch_dir, "feed"), os.path.join(scratch_dir, "t")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for part, name in enumerate(["UTC", "Pacific/Kiritimati", "America/Los_Angeles"]):
+            spark.conf.set("spark.sql.session.timeZone", name)
+            rows.coalesce(1).write.parquet(os.path.join(feed, f"part={part}"))
+            jobs.run_until_caught_up(jobs.dedupe_submissions(spark, feed + "/*", target, target + "-c"))
+        assert same(jobs.read_submissions(spark, target), rows)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
 def test_member_flags_append_once_across_restarts(spark, purchases, scratch_dir):
     staged = os.path.join(scratch_dir, "staged")
     land(purchases, staged, 2)
