@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tablewise.plans.games import analyses as A
+from tablewise.plans.games import completion
+from tablewise.session import run_folder
 from tablewise.sources.tables import Tables
 
 
@@ -110,3 +112,9 @@ def games_athlete_multi_sport(spark: SparkSession, folder: str) -> DataFrame:
 
 def games_event_podiums(spark: SparkSession, folder: str) -> DataFrame:
     return A.event_podiums(Tables(spark, folder).athlete_events)
+
+
+def games_completed_entries(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all entries with unknown measures filled in; returns them as written."""
+    return completion.write_completed_entries(Tables(spark, folder).athlete_events,
+                                              run_folder(spark, "completed-entries"))

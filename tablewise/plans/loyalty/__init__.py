@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from tablewise.plans.loyalty import analyses as A
-from tablewise.plans.loyalty import cleaning
+from tablewise.plans.loyalty import cleaning, returning, uplift
 from tablewise.session import run_folder
 from tablewise.sources.tables import Tables
 
@@ -135,3 +135,15 @@ def loyalty_clean_purchases(spark: SparkSession, folder: str) -> DataFrame:
     """Write the cleaned purchases, the quarantine and the report; returns the clean purchases."""
     t = Tables(spark, folder)
     return cleaning.clean_purchases(t.purchases, t.menu, run_folder(spark, "clean-purchases"))
+
+
+def loyalty_programme_uplift(spark: SparkSession, folder: str, days: int = 90) -> DataFrame:
+    t = Tables(spark, folder)
+    return uplift.programme_uplift(t.purchases, t.menu, t.members, days)
+
+
+def loyalty_return_predictions(spark: SparkSession, folder: str, start: dt.date = dt.date(2023, 10, 1),
+                               end: dt.date = dt.date(2024, 1, 1)) -> DataFrame:
+    """Write each known customer's chance of buying again before ``end``; returns it as written."""
+    return returning.return_predictions(Tables(spark, folder).purchases,
+                                        run_folder(spark, "return-predictions"), start, end)

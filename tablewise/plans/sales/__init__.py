@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tablewise.plans.sales import analyses as A
-from tablewise.plans.sales import marts
+from tablewise.plans.sales import marts, statements
 from tablewise.session import run_folder
 from tablewise.sources.tables import Tables
 
@@ -168,3 +168,21 @@ def sales_valued_facts(spark: SparkSession, folder: str) -> DataFrame:
 def sales_chain_names(spark: SparkSession, folder: str) -> DataFrame:
     """Write the agreed chain name of every customer code; returns the mapping as written."""
     return marts.write_chain_names(Tables(spark, folder).dim_customer, run_folder(spark, "chain-names"))
+
+
+def sales_profit_and_loss(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return statements.profit_and_loss(t.fact_sales_monthly, t.fact_gross_price, t.dim_customer,
+                                      t.fact_pre_invoice_deductions, t.fact_manufacturing_cost)
+
+
+def sales_growth_bridge(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return statements.growth_bridge(t.fact_sales_monthly, t.fact_gross_price, t.dim_customer)
+
+
+def sales_dashboard_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the totals at every level of place and product range; returns them as written."""
+    t = Tables(spark, folder)
+    return statements.write_dashboard_totals(t.fact_sales_monthly, t.fact_gross_price, t.dim_customer,
+                                             t.dim_product, run_folder(spark, "dashboard-totals"))
