@@ -13,6 +13,8 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablewise.session import run_folder
+
 POLICY = (("org/", "allow"), ("example.org/es/", "block"), ("example.org/en/1", "block"),
           ("com/fr/", "allow"), ("com/de/", "block"))
 CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -51,6 +53,23 @@ def tokens(host_: Column, path_: Column) -> Column:
                                                   named("path:", segments))))
 
 
+def always_together(labelled: DataFrame, min_support: float) -> DataFrame:
+    """One map that takes tokens found in exactly the same rows of ``items`` to the first of them.
+
+    FP-growth would list every subset of such tokens, twice as many with each further one,
+    though all of them say the same.  Only tokens of enough support can enter a rule,
+    so the map holds at most the mean number of tokens per row divided by ``min_support``.
+    """
+    least = min_support * labelled.count()
+    row = F.xxhash64("items").cast("decimal(20,0)")
+    used = (labelled.select(F.explode("items").alias("token"), row.alias("row")).groupBy("token")
+            .agg(F.count(F.lit(1)).alias("n"), F.sum("row").alias("rows")).where(F.col("n") >= least))
+    shared = (used.groupBy("n", "rows").agg(F.sort_array(F.collect_list("token")).alias("tokens"))
+              .where(F.size("tokens") > 1))
+    pairs = shared.select(F.explode("tokens").alias("token"), F.col("tokens")[0].alias("first"))
+    return pairs.agg(F.map_from_entries(F.collect_list(F.struct("token", "first"))).alias("first_of"))
+
+
 def mine(labelled: DataFrame, min_support: float, min_confidence: float) -> DataFrame:
     """Rules (items, verdict, confidence, support) from rows of ``items`` and ``verdict``.
 
@@ -81,6 +100,12 @@ def judge(pages: DataFrame, url_col: str = "url", policy=POLICY, min_support: fl
     ruled = named.withColumn("rule", policy_rule(F.col("host"), F.col("path"), policy))
     verdicts = F.create_map(*[F.lit(x) for entry in policy for x in entry])
     ready = ruled.withColumn("_items", tokens(F.col("host"), F.col("path")))
+    labelled = ready.where("rule is not null").select(F.col("_items").alias("items"))
+    # From here on, any of the tokens that always occur together stands for all of them.
+    first_of = always_together(labelled, min_support).scalar()
+    merged = F.array_distinct(F.transform("_items", lambda token: F.coalesce(
+        F.try_element_at(F.col("_first_of"), token), token)))
+    ready = ready.withColumn("_first_of", first_of).withColumn("_items", merged).drop("_first_of")
     labelled = (ready.where("rule is not null")
                 .select(F.col("_items").alias("items"), verdicts[F.col("rule")].alias("verdict")))
     rules = mine(labelled, min_support, min_confidence)
@@ -94,7 +119,10 @@ def judge(pages: DataFrame, url_col: str = "url", policy=POLICY, min_support: fl
     mined = (open_urls.select("_items", F.explode("_items").alias("token")).join(index, "token")
              .where(F.size(F.array_except("items", "_items")) == 0)
              .groupBy("_items").agg(F.max_by("verdict", order).alias("_mined")))
-    return (ready.join(mined, "_items", "left")
+    # Written first, so that Spark can split the URLs that share one list of tokens.
+    target = run_folder(pages.sparkSession, "url-verdicts")
+    mined.write.parquet(target)
+    return (ready.join(pages.sparkSession.read.schema(mined.schema).parquet(target), "_items", "left")
             .withColumn("verdict", F.coalesce(verdicts[F.col("rule")],
                                               F.when(F.col("rule").isNull(), F.col("_mined")),
                                               F.lit(otherwise)))
