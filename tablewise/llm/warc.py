@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewise.session import run_folder
+
 LINE = "\r\n"
 BLANK = LINE * 2
 HTTP_HEAD = f"HTTP/1.1 200 OK{LINE}Content-Type: text/html; charset=utf-8{BLANK}"
@@ -34,9 +36,13 @@ def originals(pages: DataFrame, key: str, payload: str, smallest: int) -> DataFr
                           F.sha1(body).alias("digest"),
                           F.octet_length(body).cast("long").alias("size"))
     copied = (marked.where(F.col("size") >= smallest).groupBy("digest")
-              .agg(F.max("key").alias("original"), F.count("*").alias("n")).where("n > 1"))
+              .agg(F.max("key").alias("original"), F.count("*").alias("n")).where("n > 1").drop("n"))
+    # Written first, so that Spark can split the copies of a payload that very many pages share.
+    spark = pages.sparkSession
+    target = run_folder(spark, "copied-payloads")
+    copied.write.parquet(target)
     # Digests of short payloads can't be among these: equal digests have equal sizes.
-    return (marked.join(copied.drop("n"), "digest", "left")
+    return (marked.join(spark.read.schema(copied.schema).parquet(target), "digest", "left")
             .withColumn("original", F.coalesce("original", "key")))
 
 
@@ -52,7 +58,7 @@ def write_archives(pages: DataFrame, folder: str, key: str = "page_id", uri: str
     """Write one record per page to gzipped WARC files in the new folder ``folder``.
 
     Headers are made anew: record ids follow from the keys and the date is that
-    of the run.  A null payload is an empty one, and a null address an empty
+    of the run, in UTC.  A null payload is an empty one, and a null address an empty
     field; control characters and spaces in addresses become ``%20``.
     ``records_per_file`` keeps archives small enough to be read by one task each.
     """
@@ -64,7 +70,8 @@ def write_archives(pages: DataFrame, folder: str, key: str = "page_id", uri: str
     fields = {
         "WARC-Type": F.when(revisit, "revisit").otherwise("response"),
         "WARC-Record-ID": _record_id(F.col("key")),
-        "WARC-Date": F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ssXXX"),
+        "WARC-Date": F.date_format(F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()),
+                                   "yyyy-MM-dd'T'HH:mm:ss'Z'"),
         "WARC-Target-URI": F.col("uri"),
         "WARC-Payload-Digest": F.concat(F.lit("sha1:"), F.col("digest")),
         "WARC-Refers-To": F.when(revisit, _record_id(F.col("original"))),
