@@ -14,7 +14,8 @@ def connected(links: DataFrame, folder: str) -> DataFrame:
     each id at the smallest id among its neighbours, once over the larger and
     once over the smaller ones, so the number of rounds grows with the logarithm
     of the size.  Each round's table is written below ``folder``, which all
-    executors reach, so a lost executor repeats one round at most.
+    executors reach, so a lost executor repeats one round at most.  Links take little
+    room in files but much in memory, so their joins shuffle and never broadcast them.
     """
     spark = links.sparkSession
     high = F.greatest("a", "b").alias("id")
@@ -41,13 +42,13 @@ def _toward_smallest(edges: DataFrame) -> DataFrame:
     """Link every larger neighbour of an id with the smallest of its neighbourhood."""
     both = edges.unionByName(edges.select(F.col("to").alias("id"), F.col("id").alias("to")))
     least = both.groupBy("id").agg(F.least(F.min("to"), "id").alias("least"))
-    return (both.where("to > id").join(least, "id")
+    return (both.where("to > id").join(least.hint("merge"), "id")
             .select(F.col("to").alias("id"), F.col("least").alias("to")).distinct())
 
 
 def _toward_smaller(edges: DataFrame) -> DataFrame:
     """Link an id and all its smaller neighbours with the smallest of them."""
     least = edges.groupBy("id").agg(F.min("to").alias("least"))
-    moved = (edges.join(least, "id").where("to <> least")
+    moved = (edges.join(least.hint("merge"), "id").where("to <> least")
              .select(F.col("to").alias("id"), F.col("least").alias("to")))
     return least.select("id", F.col("least").alias("to")).unionByName(moved).distinct()

@@ -27,6 +27,7 @@ from tablewise.llm.components import connected
 
 PLANES = 4          # bits that a rotated coordinate is rounded to
 DEVIATIONS = 6.0    # width of the confidence bound
+LEADING = 8         # bands compared singly before all others
 
 
 def band_count(threshold: float, bits: int, miss: float) -> int:
@@ -89,12 +90,35 @@ def _margin(size: int, threshold: float) -> Column:
     return DEVIATIONS * (code + F.col("a.step") / math.sqrt(12)) / factor
 
 
-def _cosine(a: str, b: str) -> Column:
-    def dot(x: str, y: str) -> Column:
-        return F.aggregate(F.zip_with(x, y, lambda p, q: p.cast("double") * q.cast("double")),
-                           F.lit(0.0), lambda total, value: total + F.coalesce(value, F.lit(0.0)))
+def _dot(a: str, b: str) -> Column:
+    return F.aggregate(F.zip_with(a, b, lambda p, q: p.cast("double") * q.cast("double")),
+                       F.lit(0.0), lambda total, value: total + F.coalesce(value, F.lit(0.0)))
 
-    return dot(a, b) / F.sqrt(dot(a, a)) / F.sqrt(dot(b, b))
+
+def _first_shared(bands: int) -> Column:
+    """Whether the band in which rows a and b meet is the first that they share.
+
+    Near copies share many bands, mostly one of the first few, which are compared
+    singly because that takes much less time than comparing whole arrays.
+    """
+    new = F.lit(True)
+    for band in range(min(bands, LEADING)):
+        new = new & ((F.col("a.band") <= band) | (F.col("a.bands")[band] != F.col("b.bands")[band]))
+    return new & F.expr("array_position(zip_with(a.bands, b.bands, (x, y) -> x = y), true) = a.band + 1")
+
+
+def candidates(coded: DataFrame, size: int, bands: int, threshold: float) -> DataFrame:
+    """Pairs (a, b) that share a band and whose estimated cosine may reach ``threshold``.
+
+    Every vector has a row for each band, far more than the size of the table's files
+    suggests, so the codes are always shuffled and never sent through the driver.
+    """
+    a, b = coded.alias("a"), coded.alias("b")
+    same = ((F.col("a.grp") == F.col("b.grp")) & (F.col("a.band") == F.col("b.band"))
+            & (F.col("a.key") == F.col("b.key")))
+    near = _estimate(size, -(-size // 64)) >= threshold - _margin(size, threshold)
+    return (a.join(b.hint("merge"), same & (F.col("a.rep") < F.col("b.rep")) & _first_shared(bands) & near)
+            .select(F.col("a.rep").alias("a"), F.col("b.rep").alias("b")))
 
 
 def near_duplicates(vectors: DataFrame, folder: str, threshold: float = 0.93,
@@ -127,7 +151,6 @@ def near_duplicates(vectors: DataFrame, folder: str, threshold: float = 0.93,
     distinct = spark.read.parquet(f"{folder}/distinct")
     size = distinct.agg(F.max(F.size("vec"))).first()[0] or 1
     bands = band_count(threshold, band_bits, miss)
-    words = -(-size // 64)
 
     def codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         turned = rotations(size, 1 + -(-bands * band_bits // size), seed)
@@ -157,18 +180,11 @@ def near_duplicates(vectors: DataFrame, folder: str, threshold: float = 0.93,
               "total double, code array<bigint>, planes array<bigint>, bands array<int>")
     coded = (distinct.select("grp", "rep", "vec").mapInArrow(codes, schema)
              .select("*", F.posexplode("bands").alias("band", "key")))
-    a, b = coded.alias("a"), coded.alias("b")
-    same = ((F.col("a.grp") == F.col("b.grp")) & (F.col("a.band") == F.col("b.band"))
-            & (F.col("a.key") == F.col("b.key")))
-    # A pair counts in the first band that it shares.
-    first = F.expr("array_position(zip_with(a.bands, b.bands, (x, y) -> x = y), true) = a.band + 1")
-    maybe = a.join(b, same & (F.col("a.rep") < F.col("b.rep"))
-                   & (_estimate(size, words) >= threshold - _margin(size, threshold)) & first)
-    pairs = maybe.select(F.col("a.rep").alias("a"), F.col("b.rep").alias("b"))
-    side = distinct.select("rep", "copies", "vec")
-    (pairs.join(side.toDF("a", "copies_a", "vec_a"), "a")
-     .join(side.toDF("b", "copies_b", "vec_b"), "b")
-     .where(_cosine("vec_a", "vec_b") >= threshold)
+    pairs = candidates(coded, size, bands, threshold)
+    side = distinct.select("rep", "copies", "vec", F.sqrt(_dot("vec", "vec")).alias("norm"))
+    (pairs.join(side.toDF("a", "copies_a", "vec_a", "norm_a"), "a")
+     .join(side.toDF("b", "copies_b", "vec_b", "norm_b"), "b")
+     .where(_dot("vec_a", "vec_b") / F.col("norm_a") / F.col("norm_b") >= threshold)
      .select("a", "b", "copies_a", "copies_b").write.parquet(f"{folder}/links"))
     links = spark.read.parquet(f"{folder}/links")
     reach = (links.select(F.col("a").alias("rep"), F.col("copies_b").alias("n"))
