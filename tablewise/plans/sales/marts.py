@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewise.functions.columns import exact_decimal
-from tablewise.operators.measures import priced
 from tablewise.sources.tables import replace_table
 
 PRICE_KEYS = ("product_code", "fiscal_year")
@@ -21,32 +20,42 @@ def valued_facts(facts: DataFrame, prices: DataFrame, customers: DataFrame, prod
 
     Only the price list decides which facts appear, once per matching price row; what
     any other table lacks stays null, and so does every value computed from it.
-    Deduction and cost rows that repeat a key are copies and count once.  Products of a
-    year carry few prices, so facts meet their lookups on keys that Spark can split.
+    Deduction and cost rows that repeat a key are copies and count once.  The small tables
+    are joined first, to one lookup for products and one for customers, so the facts move
+    twice at most, and values are computed after that.  Both joins have keys that Spark can split.
     """
-    discounts = (deductions.select("customer_code", "fiscal_year",
-                                   F.col("pre_invoice_discount_pct").alias("discount_pct"))
-                 .dropDuplicates(["customer_code", "fiscal_year"]))
     unit_costs = (costs.select("product_code", F.col("cost_year").alias("fiscal_year"),
                                F.col("manufacturing_cost").alias("unit_cost"))
                   .dropDuplicates(list(PRICE_KEYS)))
+    of_product = (prices.select(*PRICE_KEYS, "gross_price")
+                  .join(products.select("product_code", "division", "segment"), "product_code", "left")
+                  .join(unit_costs, list(PRICE_KEYS), "left"))
+    discounts = (deductions.where("fiscal_year is not null").dropDuplicates(["customer_code", "fiscal_year"])
+                 .groupBy("customer_code").agg(F.map_from_entries(F.collect_list(
+                     F.struct("fiscal_year", "pre_invoice_discount_pct"))).alias("discounts")))
+    of_customer = (customers.select("customer_code", "customer", "channel", "market", "region")
+                   .join(discounts, "customer_code", "full"))
+    value = F.col("gross_price") * F.col("sold_quantity")
     # 28 digits for the sales leave room for all eight decimals of the product.
     kept = F.lit(1).cast("decimal(5,4)") - F.col("discount_pct")
-    net = F.round(exact_decimal("value", 28, 4) * kept.cast("decimal(5,4)"), 4)
-    return (priced(facts, prices, PRICE_KEYS)
-            .join(customers.select("customer_code", "customer", "channel", "market", "region"),
-                  "customer_code", "left")
-            .join(products.select("product_code", "division", "segment"), "product_code", "left")
-            .join(discounts, ["customer_code", "fiscal_year"], "left")
-            .join(unit_costs, list(PRICE_KEYS), "left")
-            .withColumn("gross_sales", exact_decimal("value", 38, 4))
+    net = F.round(exact_decimal(value, 28, 4) * kept.cast("decimal(5,4)"), 4)
+    return (facts.join(of_product, list(PRICE_KEYS)).join(of_customer, "customer_code", "left")
+            .withColumn("discount_pct", F.try_element_at("discounts", F.col("fiscal_year")))
+            .withColumn("gross_sales", exact_decimal(value, 38, 4))
             .withColumn("net_invoice_sales", exact_decimal(net, 38, 4))
             .select(*VALUED_COLUMNS))
 
 
 def unpriced_facts(facts: DataFrame, prices: DataFrame) -> DataFrame:
-    """Facts whose product has no price in their stored fiscal year."""
-    return facts.join(prices.select(*PRICE_KEYS).distinct(), list(PRICE_KEYS), "left_anti").select(facts.columns)
+    """Facts whose product has no price in their stored fiscal year.
+
+    The products and years without a price are found first.  They are few as a rule, and
+    then the facts need not move.
+    """
+    missing = (facts.select(*PRICE_KEYS).distinct()
+               .join(prices.select(*PRICE_KEYS), list(PRICE_KEYS), "left_anti").toDF("_product", "_year"))
+    return facts.join(missing, F.col("product_code").eqNullSafe(F.col("_product"))
+                      & F.col("fiscal_year").eqNullSafe(F.col("_year")), "left_semi").select(facts.columns)
 
 
 def write_valued_facts(facts: DataFrame, prices: DataFrame, customers: DataFrame, products: DataFrame,
