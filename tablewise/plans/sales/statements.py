@@ -7,7 +7,7 @@ far fewer rows, and a code or product with very many facts is reduced before it
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewise.functions.columns import exact_decimal
@@ -77,11 +77,11 @@ def growth_bridge(facts: DataFrame, prices: DataFrame, customers: DataFrame) ->
 
     Every sum takes part twice: as current sales of its own year and as previous sales
     of the next.  Grouping by product and then by customer code shows what is new, gone
-    or continued without joining the years.
+    or continued without joining the years.  All sums of a code are brought together
+    before they are doubled, so neither grouping moves them again.
     """
-    sold = (sales_per_product(facts, prices)
+    sold = (sales_per_product(facts, prices).drop("units").repartition("customer_code")
             .join(customers.select("customer_code", "market"), "customer_code"))
-    years = sold.agg(F.min("fiscal_year").alias("first"), F.max("fiscal_year").alias("last"))
     none = F.lit(0).cast("decimal(38,4)")
     sides = F.array(
         F.struct(F.col("fiscal_year").alias("year"), F.col("sales").alias("now"), none.alias("before"),
@@ -110,10 +110,14 @@ def growth_bridge(facts: DataFrame, prices: DataFrame, customers: DataFrame) ->
               "dropped_products": F.when(stayed, F.col("dropped")),
               "continued_products": F.when(stayed, F.col("continued"))}
     bridge = per_code.groupBy(F.col("year").alias("fiscal_year"), "market").agg(
+        F.bool_or("is_now").alias("sold"),
         exact_sum("before").alias("previous_sales"), exact_sum("now").alias("current_sales"),
         *[_or_zero(exact_sum(amount)).alias(name) for name, amount in causes.items()])
-    return (bridge.join(F.broadcast(years), (F.col("fiscal_year") > F.col("first"))
-                        & (F.col("fiscal_year") <= F.col("last")))
+    # One row per market and year is left, few enough for a window over all of them.
+    year = F.when(F.col("sold"), F.col("fiscal_year"))
+    return (bridge.select("*", F.min(year).over(Window.partitionBy()).alias("first"),
+                          F.max(year).over(Window.partitionBy()).alias("last"))
+            .where("fiscal_year > first and fiscal_year <= last")
             .select("fiscal_year", "market", "previous_sales", *PARTS, "current_sales"))
 
 

@@ -4,7 +4,7 @@ import pytest
 
 from test_marts_and_cleaning import MAY, N, star
 from test_skew import settings
-from tablewise.plans.sales import marts
+from tablewise.plans.sales import marts, statements
 
 
 def moves(df):
@@ -25,3 +25,7 @@ def tables(spark):
 
 def test_valued_facts_move_once_for_products_and_once_for_customers(tables):
     assert moves(marts.valued_facts(*tables)) == [2]
+
+
+def test_growth_bridge_sums_the_facts_once(tables):
+    assert len(moves(statements.growth_bridge(*tables[:3]))) == 1
