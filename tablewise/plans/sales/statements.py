@@ -23,16 +23,19 @@ def _or_zero(amount: Column) -> Column:
     return F.coalesce(amount, F.lit(0).cast("decimal(38,4)"))
 
 
-def sales_per_product(facts: DataFrame, prices: DataFrame) -> DataFrame:
+def sales_per_product(facts: DataFrame, prices: DataFrame, products: DataFrame | None = None) -> DataFrame:
     """``units`` and ``sales`` per year, customer code and product with a price.
 
     A fact that matches two price rows is sold once at each price, so its units are
-    valued at the sum of both.  Unknown quantities add nothing.
+    valued at the sum of both.  Unknown quantities add nothing.  With ``products`` only
+    theirs are kept, and all its columns come along with the price.
     """
     keys = ["fiscal_year", "product_code"]
     units = (facts.groupBy("fiscal_year", "customer_code", "product_code")
              .agg(F.coalesce(F.sum("sold_quantity"), F.lit(0)).alias("units")))
     price = prices.groupBy(*keys).agg(F.sum("gross_price").cast("decimal(18,4)").alias("price"))
+    if products is not None:
+        price = price.join(products, "product_code")
     return (units.join(price, keys)
             .withColumn("sales", _or_zero(exact_decimal(F.col("price") * F.col("units"), 38, 4))).drop("price"))
 
@@ -133,30 +136,40 @@ def _subtotals(rows: DataFrame, keys: list[str], names: tuple[str, ...], level:
     return rows.groupingSets(sets, *keys, *names).agg(depth.alias(level), *measures)
 
 
+def _at_levels(rows: DataFrame, keys: list[str], names: tuple[str, ...], level: str) -> DataFrame:
+    """``sales`` by ``keys`` at every level of ``names``; rows stay in the tasks that hold their keys."""
+    levels = F.array(*[F.struct(F.lit(depth).alias(level), *[
+        (F.col(name) if place < depth else F.lit(None).cast("string")).alias(name)
+        for place, name in enumerate(names)]) for depth in range(len(names) + 1)])
+    return (rows.select(*keys, "sales", F.inline(levels)).groupBy(*keys, level, *names)
+            .agg(exact_sum("sales").alias("sales")))
+
+
 def dashboard_totals(facts: DataFrame, prices: DataFrame, customers: DataFrame,
                      products: DataFrame) -> DataFrame:
     """Gross sales, customers and products at every level of place and product range.
 
     A customer has one place and a product one range.  So customers are first reduced
     to one row per product level and then only counted along the places, and products
-    the other way round: no distinct count has to hold any set of codes.
+    the other way round: no distinct count has to hold any set of codes.  The sums of a
+    code, and then those of a product, are brought together once and reduced in place.
     """
-    sold = sales_per_product(facts, prices)
-    place = customers.select("customer_code", *PLACES)
     item = products.select("product_code", *RANGE)
-    both = sold.join(place, "customer_code").join(item, "product_code")
+    by_customer = (sales_per_product(facts, prices, item).drop("units").repartition("customer_code")
+                   .join(customers.select("customer_code", *PLACES), "customer_code"))
     sales = exact_sum("sales").alias("sales")
 
-    by_code = _subtotals(both, ["fiscal_year", "customer_code", *PLACES], RANGE, "range_level", sales)
+    by_code = _at_levels(by_customer, ["fiscal_year", "customer_code", *PLACES], RANGE, "range_level")
     customers_in = _subtotals(by_code, ["fiscal_year", "range_level", *RANGE], PLACES, "place_level",
                               sales, F.count(F.lit(1)).alias("customers"), F.lit(0).alias("products"))
-    by_product = _subtotals(both, ["fiscal_year", "product_code", *RANGE], PLACES, "place_level",
-                            F.lit(None).cast("decimal(38,4)").alias("sales"))
+    by_product = _at_levels(by_customer.repartition("product_code"), ["fiscal_year", "product_code", *RANGE],
+                            PLACES, "place_level")
     products_in = _subtotals(by_product, ["fiscal_year", "place_level", *PLACES], RANGE, "range_level",
                              sales, F.lit(0).alias("customers"), F.count(F.lit(1)).alias("products"))
+    # Both ways give the same sales; as both need them, Spark computes their common part once.
     return (customers_in.unionByName(products_in)
             .groupBy("fiscal_year", "place_level", "range_level", *PLACES, *RANGE)
-            .agg(exact_sum("sales").alias("gross_sales"), F.sum("customers").alias("customers"),
+            .agg(F.max("sales").alias("gross_sales"), F.sum("customers").alias("customers"),
                  F.sum("products").alias("products"))
             .select("fiscal_year", *PLACES, *RANGE, "gross_sales", "customers", "products"))
 

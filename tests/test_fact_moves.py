@@ -29,3 +29,7 @@ def test_valued_facts_move_once_for_products_and_once_for_customers(tables):
 
 def test_growth_bridge_sums_the_facts_once(tables):
     assert len(moves(statements.growth_bridge(*tables[:3]))) == 1
+
+
+def test_dashboard_totals_are_reduced_before_they_move(tables):
+    assert max(moves(statements.dashboard_totals(*tables[:4]))) <= 6
