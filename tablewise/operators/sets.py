@@ -7,6 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Rows that ``spread`` gives to one task.
+TASK_ROWS = 500_000
+
 
 def present_in_all(df: DataFrame, entity: Sequence[str] | str, period: str,
                    count_col: str = "periods") -> DataFrame:
@@ -70,3 +73,13 @@ def item_pairs(baskets: DataFrame, basket: Sequence[str], item: str,
     return (shapes.select(F.explode(pairs).alias("_p"), "_n")
             .groupBy(F.col(f"_p.{left}").alias(left), F.col(f"_p.{right}").alias(right))
             .agg(F.sum("_n").cast("bigint").alias(count_col)))
+
+
+def spread(df: DataFrame, n_rows: int, *keys: str) -> DataFrame:
+    """``df`` with equal ``keys`` together, in so many tasks that each gets about ``TASK_ROWS`` of ``n_rows``.
+
+    An aggregate by these keys (and any others) needs no further shuffle and holds one
+    task's groups at a time.  Its memory then stays the same however large
+    the table is, which pays when hardly two rows share a group.
+    """
+    return df.repartition(1 + n_rows // TASK_ROWS, *keys)

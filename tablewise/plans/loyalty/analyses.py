@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from tablewise.functions.columns import month_start, percent_of, reward_points
 from tablewise.operators.ranking import (first_row, group_modes, nearest_to_anchor,
                                          rank_where, repeat_rows)
-from tablewise.operators.sets import item_pairs
+from tablewise.operators.sets import item_pairs, spread
 
 
 def with_items(purchases: DataFrame, menu: DataFrame) -> DataFrame:
@@ -323,10 +323,13 @@ def basket_size_trend(purchases: DataFrame, menu: DataFrame, members: DataFrame)
     A basket is one customer's purchases of known items on one day; its
     membership flag is the day's (as in ``member_flag``).  The mean is
     computed on exact decimals and rounded half up to four places.
+    Purchases are counted first, to divide the baskets among enough tasks.
     """
     flag = F.when(is_member_purchase(), F.lit("Y")).otherwise(F.lit("N"))
-    per_basket = (_flagged(purchases, menu, members)
-                  .groupBy("customer_id", "order_date", flag.alias("member"))
+    items = _flagged(purchases, menu, members).select(
+        "customer_id", "order_date", "product_name", flag.alias("member"))
+    per_basket = (spread(items, purchases.count(), "customer_id", "order_date")
+                  .groupBy("customer_id", "order_date", "member")
                   .agg(F.count_distinct("product_name").alias("_items"),
                        F.count(F.lit(1)).alias("_rows")))
     per_month = per_basket.groupBy(month_start("order_date").alias("month"), "member").agg(

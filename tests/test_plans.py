@@ -3,10 +3,14 @@
 import contextlib
 import importlib
 import io
+import re
 
 import pytest
 
+from fixtures import loyalty_tables
 from support import scale_dir
+from tablewise.operators import sets
+from tablewise.plans.loyalty import analyses as L
 
 DOMAINS = {"tablewise.plans.sales": "sales_", "tablewise.plans.games": "games_",
            "tablewise.plans.loyalty": "loyalty_"}
@@ -63,3 +67,11 @@ def test_small_lookups_are_broadcast_from_their_measured_size(spark):
     assert "BroadcastHashJoin" in plan
     plan = plan_text(analysis(spark, "tablewise.plans.loyalty", "loyalty_total_spend"))
     assert "BroadcastHashJoin" in plan
+
+
+def test_more_purchases_divide_baskets_among_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(sets, "TASK_ROWS", 5)
+    purchases, menu, members = loyalty_tables(spark)
+    for table, tasks in ((purchases, 4), (purchases.union(purchases), 7)):
+        plan = plan_text(L.basket_size_trend(table, menu, members))
+        assert re.search(rf"hashpartitioning\(customer_id#\d+, order_date#\d+, {tasks}\), REPARTITION_BY_NUM", plan)
