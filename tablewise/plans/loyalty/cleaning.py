@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablewise.operators.sets import spread
 from tablewise.sources.schemas import PURCHASES
 from tablewise.sources.tables import replace_table
 
@@ -16,12 +17,14 @@ def till_records(purchases: DataFrame, menu: DataFrame) -> DataFrame:
 
     Spaces around a card id are removed before records are compared, so copies that
     differ in nothing else are one record.  A record of an item that the menu lacks has the status
-    ``unknown_item``, all others are ``clean``.  Copies are counted on every map task
-    before they are shuffled, however often a record was sent.
+    ``unknown_item``, all others are ``clean``.  Hardly any purchase is a copy, so purchases
+    are counted first and divided among enough tasks to hold the records of each in memory.
+    However often a record was sent, it takes the room of one there.
     """
     trimmed = F.trim("customer_id")
-    records = (purchases.withColumn("_changed", (trimmed != F.col("customer_id")).cast("bigint"))
-               .withColumn("customer_id", trimmed).groupBy(*RECORD)
+    repaired = (purchases.withColumn("_changed", (trimmed != F.col("customer_id")).cast("bigint"))
+                .withColumn("customer_id", trimmed))
+    records = (spread(repaired, purchases.count(), *RECORD).groupBy(*RECORD)
                .agg(F.count(F.lit(1)).alias("submissions"), F.sum("_changed").alias("repaired")))
     known = menu.select("product_id").distinct().withColumn("_known", F.lit(True))
     status = F.when(F.col("_known"), F.lit("clean")).otherwise(F.lit("unknown_item"))

@@ -11,6 +11,7 @@ from fixtures import loyalty_tables
 from support import scale_dir
 from tablewise.operators import sets
 from tablewise.plans.loyalty import analyses as L
+from tablewise.plans.loyalty.cleaning import till_records
 
 DOMAINS = {"tablewise.plans.sales": "sales_", "tablewise.plans.games": "games_",
            "tablewise.plans.loyalty": "loyalty_"}
@@ -75,3 +76,13 @@ def test_more_purchases_divide_baskets_among_more_tasks(spark, monkeypatch):
     for table, tasks in ((purchases, 4), (purchases.union(purchases), 7)):
         plan = plan_text(L.basket_size_trend(table, menu, members))
         assert re.search(rf"hashpartitioning\(customer_id#\d+, order_date#\d+, {tasks}\), REPARTITION_BY_NUM", plan)
+
+
+def test_more_purchases_are_cleaned_in_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(sets, "TASK_ROWS", 5)
+    purchases, menu, _ = loyalty_tables(spark)
+    record = ", ".join(rf"{name}#\d+L?" for name in purchases.columns)
+    for table, tasks in ((purchases, 4), (purchases.union(purchases), 7)):
+        plan = plan_text(till_records(table, menu))
+        assert re.search(rf"hashpartitioning\({record}, {tasks}\), REPARTITION_BY_NUM", plan)
+        assert plan.count("hashpartitioning(customer_id") == 1      # records move once
