@@ -171,8 +171,10 @@ def seasonal_factors(monthly: DataFrame) -> DataFrame:
     before, behind = order.rangeBetween(-6, 5), order.rangeBetween(-5, 6)
     full = (F.count("y").over(before) == 12) & (F.count("y").over(behind) == 12)
     level = (F.avg("y").over(before) + F.avg("y").over(behind)) / 2
-    ratios = totals.select("t", F.when(full & (level > 0), F.col("y") / level).alias("ratio"))
-    return (ratios.groupBy((F.col("t") % 12).alias("month")).agg(F.avg("ratio").alias("factor"))
+    # Exact decimals, so that means do not depend on the order of rows.
+    ratio = F.when(full & (level > 0), F.col("y") / level).cast("decimal(34,16)")
+    ratios = totals.select("t", ratio.alias("ratio"))
+    return (ratios.groupBy((F.col("t") % 12).alias("month")).agg(F.avg("ratio").cast("double").alias("factor"))
             .where(F.col("factor") > 0))
 
 
@@ -192,14 +194,15 @@ def forecast_months(facts: DataFrame, last: Column, horizon: int,
     factors = F.broadcast(seasonal_factors(monthly))        # twelve rows at most
     factor = F.coalesce("factor", F.lit(1.0))
     level = (monthly.withColumn("month", F.col("t") % 12).join(factors, "month", "left")
-             .select("product_code", "t", (F.col("y") / factor).alias("y")))
+             .select("product_code", "t", (F.col("y") / factor).cast("decimal(26,12)").alias("y")))
     first_t = monthly.groupBy("product_code").agg(F.min("t").alias("_first"))
     start = F.col("_first") if history_months is None else F.greatest(
         F.col("_first"), last - (history_months - 1))
     windowed = (level.join(first_t, "product_code").withColumn("_a", start)
                 .where(F.col("t") >= F.col("_a")))
     sums = windowed.groupBy("product_code", "_a").agg(
-        F.sum("y").alias("sy"), F.sum(F.col("t") * F.col("y")).alias("sty"), F.max("y").alias("best"))
+        F.sum("y").cast("double").alias("sy"), F.sum(F.col("t") * F.col("y")).cast("double").alias("sty"),
+        F.max("y").cast("double").alias("best"))
     a, b = F.col("_a").cast("double"), last.cast("double")
     n = b - a + 1
     st = (a + b) * n / 2
