@@ -74,6 +74,14 @@ def n_grams(text: Column) -> Column:
                           lambda h, i: F.xxhash64(F.get(ones, i), h))))
 
 
+def most_frequent(counted: DataFrame, most: int) -> DataFrame:
+    """The rows of ``counted`` with the largest ``n``: as many as ``most`` allows without parting equal ones."""
+    so_far = F.sum("rows").over(Window.orderBy(F.desc("n")))
+    least = (counted.groupBy("n").agg(F.count("*").alias("rows")).select("n", so_far.alias("so_far"))
+             .where(F.col("so_far") <= most).agg(F.min("n")).first()[0])
+    return counted.where(F.col("n") >= F.lit(least).cast("long"))
+
+
 def scores(texts: DataFrame, trusted: DataFrame, folder: str, prior: float = 10.0) -> DataFrame:
     """``key`` and ``score``, the mean log ratio of trusted to corpus frequency, of every text.
 
@@ -96,8 +104,7 @@ def scores(texts: DataFrame, trusted: DataFrame, folder: str, prior: float = 10.
     (texts.where(F.pmod("key", F.lit(50)) == 0).select(F.explode(n_grams(F.col("text"))).alias("gram"))
      .groupBy("gram").agg(F.count("*").alias("n")).write.parquet(f"{folder}/sample"))
     sample = spark.read.parquet(f"{folder}/sample")
-    least = (sample.agg(F.sum("n")).first()[0] or 0) / MOST_COMMON
-    frequent = F.broadcast(sample.where(F.col("n") >= least).select("gram", F.col("gram").alias("common")))
+    frequent = F.broadcast(most_frequent(sample, MOST_COMMON).select("gram", F.col("gram").alias("common")))
     # The row without a hash holds the number of all other n-grams.
     (grams.join(frequent, "gram", "left").groupBy("common")
      .agg(F.count("*").alias("corpus"), F.count("good").alias("good")).write.parquet(f"{folder}/common"))
