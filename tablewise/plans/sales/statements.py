@@ -78,34 +78,34 @@ def profit_and_loss(facts: DataFrame, prices: DataFrame, customers: DataFrame,
 def growth_bridge(facts: DataFrame, prices: DataFrame, customers: DataFrame) -> DataFrame:
     """Each market's change in gross sales from year to year, split by its cause.
 
-    Every sum takes part twice: as current sales of its own year and as previous sales
-    of the next.  Grouping by product and then by customer code shows what is new, gone
-    or continued without joining the years.  All sums of a code are brought together
-    before they are doubled, so neither grouping moves them again.
+    A look at the neighbouring years of the same code and product tells what is new, gone
+    or continued.  Only the sums of a code's year then take part twice: as current sales
+    of that year and as previous sales of the next.  A task sorts the sums of its codes
+    by product and year and passes them on one by one.
     """
-    sold = (sales_per_product(facts, prices).drop("units").repartition("customer_code")
-            .join(customers.select("customer_code", "market"), "customer_code"))
-    none = F.lit(0).cast("decimal(38,4)")
-    sides = F.array(
-        F.struct(F.col("fiscal_year").alias("year"), F.col("sales").alias("now"), none.alias("before"),
-                 F.lit(True).alias("is_now")),
-        F.struct((F.col("fiscal_year") + 1).alias("year"), none.alias("now"), F.col("sales").alias("before"),
-                 F.lit(False).alias("is_now")))
-    per_product = (sold.select("market", "customer_code", "product_code", F.inline(sides))
-                   .groupBy("year", "market", "customer_code", "product_code")
-                   .agg(exact_sum("now").alias("now"), exact_sum("before").alias("before"),
-                        F.bool_or("is_now").alias("is_now"), F.bool_or(~F.col("is_now")).alias("was_before")))
-    change = F.col("now") - F.col("before")
-
-    def total(condition: Column) -> Column:
-        return _or_zero(exact_sum(F.when(condition, change)))
+    sold = sales_per_product(facts, prices).drop("units").repartition("customer_code")
+    history = Window.partitionBy("customer_code", "product_code").orderBy("fiscal_year")
+    year, sales = F.col("fiscal_year"), F.col("sales")
+    per_year = (sold.withColumns({"follows": (F.lag(year).over(history) + 1).eqNullSafe(year),
+                                  "goes_on": (F.lead(year).over(history) - 1).eqNullSafe(year)})
+                .groupBy("customer_code", "fiscal_year")
+                .agg(exact_sum("sales").alias("sales"),
+                     _or_zero(exact_sum(F.when(~F.col("follows"), sales))).alias("new"),
+                     _or_zero(exact_sum(F.when(~F.col("goes_on"), sales))).alias("ended")))
+    amounts = ("now", "before", "added", "dropped", "continued")
 
+    def side(year: Column, is_now: bool, **known: Column) -> Column:
+        return F.struct(year.alias("year"), F.lit(is_now).alias("is_now"), *[
+            known.get(name, F.lit(0)).cast("decimal(38,4)").alias(name) for name in amounts])
+
+    sides = F.array(
+        side(year, True, now=sales, added=F.col("new"), continued=sales - F.col("new")),
+        side(year + 1, False, before=sales, dropped=-F.col("ended"), continued=F.col("ended") - sales))
+    per_code = (per_year.select("customer_code", F.inline(sides)).groupBy("customer_code", "year")
+                .agg(*[exact_sum(name).alias(name) for name in amounts],
+                     F.bool_or("is_now").alias("is_now"), F.bool_or(~F.col("is_now")).alias("was_before"))
+                .join(customers.select("customer_code", "market"), "customer_code"))
     is_now, was_before = F.col("is_now"), F.col("was_before")
-    per_code = per_product.groupBy("year", "market", "customer_code").agg(
-        exact_sum("now").alias("now"), exact_sum("before").alias("before"),
-        F.bool_or("is_now").alias("is_now"), F.bool_or("was_before").alias("was_before"),
-        total(~was_before).alias("added"), total(~is_now).alias("dropped"),
-        total(is_now & was_before).alias("continued"))
     stayed = is_now & was_before
     causes = {"won_customers": F.when(~was_before, F.col("now")),
               "lost_customers": F.when(~is_now, -F.col("before")),

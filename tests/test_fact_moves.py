@@ -17,6 +17,15 @@ def moves(df):
     return found(df._jdf.queryExecution().executedPlan(), 0)
 
 
+def nodes(df, name):
+    """Every node called ``name`` in the physical plan."""
+    def found(node):
+        below = [n for i in range(node.children().size()) for n in found(node.children().apply(i))]
+        return [node] * (node.nodeName() == name) + below
+
+    return found(df._jdf.queryExecution().executedPlan())
+
+
 @pytest.fixture()
 def tables(spark):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}):
@@ -31,5 +40,10 @@ def test_growth_bridge_sums_the_facts_once(tables):
     assert len(moves(statements.growth_bridge(*tables[:3]))) == 1
 
 
+def test_growth_bridge_doubles_no_sums_of_single_products(tables):
+    doubled = [node.output().toString() for node in nodes(statements.growth_bridge(*tables[:3]), "Generate")]
+    assert len(doubled) == 1 and "customer_code" in doubled[0] and "product_code" not in doubled[0]
+
+
 def test_dashboard_totals_are_reduced_before_they_move(tables):
     assert max(moves(statements.dashboard_totals(*tables[:4]))) <= 6

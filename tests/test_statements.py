@@ -52,6 +52,25 @@ def test_growth_bridge_names_the_cause_of_every_change(spark):
         (2022, "Sel", N(0), N(0), N(0), N(0), N(0), N(0), N(0))])
 
 
+def test_growth_bridge_with_gaps_returns_and_repeated_codes(spark):
+    rows = [("P", 1, 10, 2019), ("P", 1, 4, 2021), ("P", 1, -6, 2022), ("Q", 1, None, 2021), ("Q", 1, 3, 2022),
+            ("R", 1, 2, 2021), ("P", 4, 5, 2019), ("P", 4, 8, 2020), ("P", 9, 7, 2020), ("Z", 1, 7, 2020),
+            (None, 1, 7, 2020), ("P", None, 7, 2020), ("P", 1, 7, None)]
+    facts = spark.createDataFrame([(MAY, *row) for row in rows], S.FACT_SALES_MONTHLY)
+    prices = spark.createDataFrame([(p, year, N("1")) for p in "PQR" for year in range(2019, 2023)],
+                                   S.FACT_GROSS_PRICE)
+    # Code 4 is listed twice and counts in each row's market; its second market is unknown.
+    twice = spark.createDataFrame([(4, "Tarn", None, "Direct", market, None, "Europe") for market in ("Sel", None)],
+                                  S.DIM_CUSTOMER)
+    got = statements.growth_bridge(facts, prices, customers(spark).union(twice))
+    assert normalized(got.collect()) == normalized([
+        (2020, "Noria", N(10), N(0), N(-10), N(0), N(0), N(0), N(0)),
+        *[(2020, market, N(5), N(0), N(0), N(0), N(0), N(3), N(8)) for market in ("Sel", None)],
+        (2021, "Noria", N(0), N(6), N(0), N(0), N(0), N(0), N(6)),
+        *[(2021, market, N(8), N(0), N(-8), N(0), N(0), N(0), N(0)) for market in ("Sel", None)],
+        (2022, "Noria", N(6), N(0), N(0), N(0), N(-2), N(-7), N(-3))])
+
+
 def test_completed_entries_use_the_nearest_year_and_then_the_group(spark, scratch_dir):
     # id, sex, age, height, weight, year; 'x' and '1000' are no measures.
     rows = [(1, "M", "20", "180", "80.5", 2000), (1, "M", "NA", "x", "NA", 2004), (1, "M", "28", "184", "NA", 2008),
