sales_dashboard_totals: count customers and products on one way

Symptom: sales_dashboard_totals shuffled far more than it read: over 65 million facts (0.46 GB of Parquet) it wrote 7,307 MB and read 8,336 MB of shuffle data.
Evidence: Customers and products were counted on two ways. Each joined all sums with prices again and shuffled them with the names of places and ranges, the widest exchange alone taking 2,329 MB.
Fix: The sums now take one way, first by customer and then by product. A mark on the first sum of a code at each level makes distinct counts plain sums. Numbers stand in for names until the totals per market and category.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 912 -> 633 s, shuffle 6.26 -> 5.27 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 864 -> 671 MB; at 6 GB of input CPU 4336 -> 2796 s, shuffle 32.93 -> 27.18 GB, spill 0.00 -> 0.00 GB, read 2.14 -> 2.15 GB, longest task 18 -> 12 s, peak JVM execution memory of a task 1074 -> 705 MB; with hot keys, at 1 GB of input CPU 746 -> 506 s, shuffle 4.57 -> 3.77 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.34 GB, longest task 16 -> 10 s, peak JVM execution memory of a task 1200 -> 470 MB.

@@ -128,50 +128,73 @@ def _levels(names: tuple[str, ...]) -> list[tuple[str, ...]]:
     return [names[:depth] for depth in range(len(names) + 1)]
 
 
-def _subtotals(rows: DataFrame, keys: list[str], names: tuple[str, ...], level: str,
-               *measures: Column) -> DataFrame:
-    """``rows`` summed by ``keys`` at every level of ``names``, whose depth goes to ``level``."""
-    depth = F.lit(len(names)) - sum((F.grouping(name).cast("int") for name in names), F.lit(0))
-    sets = [[F.col(c) for c in (*keys, *part)] for part in _levels(names)]
-    return rows.groupingSets(sets, *keys, *names).agg(depth.alias(level), *measures)
+def _numbered(rows: DataFrame, names: tuple[str, ...]) -> DataFrame:
+    """The distinct values of ``names``, with a number per level for those that agree down to it."""
+    values = rows.select(*names).distinct()
+    # One row per market or product category: few enough for a window over all of them and for every task.
+    return F.broadcast(values.select("*", *[
+        F.dense_rank().over(Window.orderBy(*names[:depth + 1])).alias(f"{name}_no")
+        for depth, name in enumerate(names)]))
 
 
-def _at_levels(rows: DataFrame, keys: list[str], names: tuple[str, ...], level: str) -> DataFrame:
-    """``sales`` by ``keys`` at every level of ``names``; rows stay in the tasks that hold their keys."""
-    levels = F.array(*[F.struct(F.lit(depth).alias(level), *[
-        (F.col(name) if place < depth else F.lit(None).cast("string")).alias(name)
-        for place, name in enumerate(names)]) for depth in range(len(names) + 1)])
-    return (rows.select(*keys, "sales", F.inline(levels)).groupBy(*keys, level, *names)
-            .agg(exact_sum("sales").alias("sales")))
+def _with_numbers(rows: DataFrame, key: str, names: tuple[str, ...], numbers: DataFrame) -> DataFrame:
+    """``key`` and the numbers of its values; unknown values have numbers too."""
+    same = " and ".join(f"row.{name} <=> number.{name}" for name in names)
+    return rows.alias("row").join(numbers.alias("number"), F.expr(same)).select(
+        f"row.{key}", *[f"number.{name}_no" for name in names])
+
+
+def _new_from(keys: list[str], names: tuple[str, ...]) -> Column:
+    """The first level at which a row is the first one of its ``keys``; below all levels if it never is.
+
+    So the rows with a value up to some level are as many as there are different ``keys`` at it.
+    """
+    levels = [f"{name}_no" for name in names]
+    order = Window.partitionBy(*keys).orderBy(*levels)
+    level = F.when(F.lag(levels[0]).over(order).isNull(), 0)
+    for depth, name in enumerate(levels, 1):
+        level = level.when(F.lag(name).over(order) != F.col(name), depth)
+    return level.otherwise(len(levels) + 1)
 
 
 def dashboard_totals(facts: DataFrame, prices: DataFrame, customers: DataFrame,
                      products: DataFrame) -> DataFrame:
     """Gross sales, customers and products at every level of place and product range.
 
-    A customer has one place and a product one range.  So customers are first reduced
-    to one row per product level and then only counted along the places, and products
-    the other way round: no distinct count has to hold any set of codes.  The sums of a
-    code, and then those of a product, are brought together once and reduced in place.
+    A customer has one place and a product one range.  So it is enough to mark, at each
+    level of the range, one sum of every customer, and at each level of place one of every
+    product: added up, the marks are distinct counts, and no task has to hold any set of
+    codes.  The sums are brought together once by customer and once by product, with
+    numbers in place of names, and only the totals per market and category get their names back.
     """
-    item = products.select("product_code", *RANGE)
+    places, ranges = _numbered(customers, PLACES), _numbered(products, RANGE)
+    item = _with_numbers(products, "product_code", RANGE, ranges)
+    # A code that is listed twice at one place sells twice there, but is one customer.
+    home = (_with_numbers(customers, "customer_code", PLACES, places)
+            .groupBy("customer_code", "region_no", "market_no").agg(F.count(F.lit(1)).alias("copies")))
     by_customer = (sales_per_product(facts, prices, item).drop("units").repartition("customer_code")
-                   .join(customers.select("customer_code", *PLACES), "customer_code"))
-    sales = exact_sum("sales").alias("sales")
-
-    by_code = _at_levels(by_customer, ["fiscal_year", "customer_code", *PLACES], RANGE, "range_level")
-    customers_in = _subtotals(by_code, ["fiscal_year", "range_level", *RANGE], PLACES, "place_level",
-                              sales, F.count(F.lit(1)).alias("customers"), F.lit(0).alias("products"))
-    by_product = _at_levels(by_customer.repartition("product_code"), ["fiscal_year", "product_code", *RANGE],
-                            PLACES, "place_level")
-    products_in = _subtotals(by_product, ["fiscal_year", "place_level", *PLACES], RANGE, "range_level",
-                             sales, F.lit(0).alias("customers"), F.count(F.lit(1)).alias("products"))
-    # Both ways give the same sales; as both need them, Spark computes their common part once.
-    return (customers_in.unionByName(products_in)
-            .groupBy("fiscal_year", "place_level", "range_level", *PLACES, *RANGE)
-            .agg(F.max("sales").alias("gross_sales"), F.sum("customers").alias("customers"),
-                 F.sum("products").alias("products"))
-            .select("fiscal_year", *PLACES, *RANGE, "gross_sales", "customers", "products"))
+                   .withColumn("new_customer", _new_from(["customer_code", "fiscal_year"], RANGE))
+                   .join(home, "customer_code")
+                   .select("fiscal_year", "product_code", "category_no", "region_no", "market_no", "new_customer",
+                           (F.col("sales") * F.col("copies")).cast("decimal(38,4)").alias("sales")))
+    by_product = (by_customer.repartition("fiscal_year", "product_code")
+                  .withColumn("new_product", _new_from(["fiscal_year", "product_code", "category_no"], PLACES)))
+
+    marks = {f"new_{of}_{depth}": F.col(f"new_{of}") <= depth
+             for of, names in (("customer", RANGE), ("product", PLACES)) for depth in range(len(names) + 1)}
+    finest = (by_product.groupBy("fiscal_year", "market_no", "category_no")
+              .agg(exact_sum("sales").alias("sales"), *[F.count_if(mark).alias(name) for name, mark in marks.items()])
+              .join(places, "market_no").join(ranges, "category_no"))
+
+    def counted(of: str, names: tuple[str, ...]) -> Column:
+        depth = F.lit(len(names)) - sum((F.grouping(name).cast("int") for name in names), F.lit(0))
+        return F.get(F.array(*[F.sum(f"new_{of}_{level}") for level in range(len(names) + 1)]), depth)
+
+    sets = [[F.col(name) for name in ("fiscal_year", *place, *part)]
+            for place in _levels(PLACES) for part in _levels(RANGE)]
+    return (finest.groupingSets(sets, "fiscal_year", *PLACES, *RANGE)
+            .agg(exact_sum("sales").alias("gross_sales"), counted("customer", RANGE).alias("customers"),
+                 counted("product", PLACES).alias("products")))
 
 
 def write_dashboard_totals(facts: DataFrame, prices: DataFrame, customers: DataFrame,

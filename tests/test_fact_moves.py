@@ -47,3 +47,7 @@ def test_growth_bridge_doubles_no_sums_of_single_products(tables):
 
 def test_dashboard_totals_are_reduced_before_they_move(tables):
     assert max(moves(statements.dashboard_totals(*tables[:4]))) <= 6
+
+
+def test_dashboard_totals_take_one_way(tables):
+    assert len(moves(statements.dashboard_totals(*tables[:4]))) == 1

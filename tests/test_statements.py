@@ -71,6 +71,36 @@ def test_growth_bridge_with_gaps_returns_and_repeated_codes(spark):
         (2022, "Noria", N(6), N(0), N(0), N(0), N(-2), N(-7), N(-3))])
 
 
+def test_dashboard_counts_codes_once_per_place_and_range(spark):
+    rows = [("P", 1, 2, 2020), ("P", 1, 3, 2020), ("Q", 1, -1, 2020), ("R", 1, None, 2020), ("P", 2, 4, 2020),
+            ("P", 4, 1, 2020), ("D", 3, 5, 2021), ("Z", 1, 7, 2020), ("P", 9, 7, 2020), (None, 1, 7, 2020),
+            ("P", None, 7, 2020), ("P", 1, 7, None)]
+    facts = spark.createDataFrame([(MAY, *row) for row in rows], S.FACT_SALES_MONTHLY)
+    prices = spark.createDataFrame([(p, year, N("1")) for p in "PQRD" for year in (2020, 2021)], S.FACT_GROSS_PRICE)
+    # Code 4 is listed twice in one market and once in an unknown one; D is listed twice in one
+    # category and once in another.  Each listing sells, but a code counts once per place and range.
+    listed = spark.createDataFrame([(4, "Tarn", None, "Direct", market, None, "Europe") for market in ("Sel", "Sel", None)],
+                                   S.DIM_CUSTOMER)
+    products = spark.createDataFrame([(code, "Home", segment, category, "Lamp", None) for code, segment, category in (
+        ("P", "Light", "Lamps"), ("Q", "Light", None), ("R", None, None), ("D", "Light", "Lamps"), ("D", "Light", "Lamps"),
+        ("D", "Light", "Bulbs"))], S.DIM_PRODUCT)
+    got = statements.dashboard_totals(facts, prices, customers(spark).union(listed), products).collect()
+    totals = {}
+    for row in got:
+        totals.setdefault((row.fiscal_year, row.region, row.market, row.division, row.segment, row.category), []).append(
+            (int(row.gross_sales), row.customers, row.products))
+    assert len(got) == 44
+    everything = (None,) * 5
+    assert totals[2020, *everything] == [(11, 4, 3)]
+    assert totals[2021, *everything] == [(15, 1, 2)]
+    assert totals[2020, "Europe", "Noria", None, None, None] == [(8, 2, 3)]
+    assert totals[2020, "Europe", "Sel", None, None, None] == [(2, 1, 1)]
+    # All of Europe, and its customers of unknown market.
+    assert sorted(totals[2020, "Europe", None, None, None, None]) == [(1, 1, 1), (11, 4, 3)]
+    assert totals[2020, None, None, "Home", "Light", "Lamps"] == [(12, 4, 1)]
+    assert totals[2021, None, None, "Home", "Light", "Lamps"] == [(10, 1, 1)]
+
+
 def test_completed_entries_use_the_nearest_year_and_then_the_group(spark, scratch_dir):
     # id, sex, age, height, weight, year; 'x' and '1000' are no measures.
     rows = [(1, "M", "20", "180", "80.5", 2000), (1, "M", "NA", "x", "NA", 2004), (1, "M", "28", "184", "NA", 2008),
