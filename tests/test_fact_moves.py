@@ -51,3 +51,9 @@ def test_dashboard_totals_are_reduced_before_they_move(tables):
 
 def test_dashboard_totals_take_one_way(tables):
     assert len(moves(statements.dashboard_totals(*tables[:4]))) == 1
+
+
+def test_dashboard_totals_move_sums_twice_and_without_names(tables):
+    moved = [node.output().toString() for node in nodes(statements.dashboard_totals(*tables[:4]), "Exchange")]
+    moved = [columns for columns in moved if "sales#" in columns and "product_code#" in columns]
+    assert len(moved) == 2 and not any(name in columns for columns in moved for name in ("market#", "category#"))
